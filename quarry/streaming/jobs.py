@@ -79,14 +79,21 @@ def _table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def stream_referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Referrer site counts maintained as log lines arrive."""
-    root = shared_path(spark, "stream_referrer_counts", data_dir)
-    lines = read_stream(spark, _table_path(data_dir, "access_log"), "value STRING")
+def maintain_referrer_counts(spark: SparkSession, source: str, root: str,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Referrer counts over the log files under ``source`` kept at ``root``;
+    run again, it picks up only files it has not seen."""
+    lines = read_stream(spark, source, "value STRING", files_per_batch)
     _run(overwrite_each_batch(referrer_counts(lines), f"{root}/result", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/result")
 
 
+def stream_referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referrer site counts maintained as log lines arrive."""
+    return maintain_referrer_counts(spark, _table_path(data_dir, "access_log"),
+                                    shared_path(spark, "stream_referrer_counts", data_dir))
+
+
 def stream_survey_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under-40 respondents per country, kept current as submissions arrive."""
     root = shared_path(spark, "stream_survey_country_counts", data_dir)
@@ -138,8 +145,15 @@ def stream_weekly_sales(spark: SparkSession, data_dir: str, year: int = REPORT_Y
 def stream_access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving log lines appended to the typed day-partitioned table; bad
     lines appended to a quarantine (JSON Lines)."""
-    root = shared_path(spark, "stream_access_log_ingest", data_dir)
-    lines = read_stream(spark, _table_path(data_dir, "access_log"), "value STRING")
+    return ingest_log_stream(spark, _table_path(data_dir, "access_log"),
+                             shared_path(spark, "stream_access_log_ingest", data_dir))
+
+
+def ingest_log_stream(spark: SparkSession, source: str, root: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Append the log files under ``source`` to ``root/table`` (typed, by day)
+    and ``root/quarantine``; return the table."""
+    lines = read_stream(spark, source, "value STRING", files_per_batch)
     parsed = parse_log(lines)
     typed = parsed.where(F.col("ts").isNotNull()).select(
         "host", "ident", "user", "ts", "method", "path", "protocol", F.col("status").cast("int").alias("status"),
