@@ -42,9 +42,13 @@ def with_log_fields(lines: DataFrame, column: str = "value") -> DataFrame:
     """Add ``matched`` and one string column per group (null when unmatched)."""
     groups = log_groups(F.col(column))
     out = lines.withColumn("_g", groups)
-    return out.select(
+    fields = out.select(
         "*", F.col("_g").isNotNull().alias("matched"),
-        *[F.col("_g")[i].alias(name) for i, name in enumerate(LOG_FIELDS)]).drop("_g")
+        *[F.get(F.col("_g"), i).alias(name) for i, name in enumerate(LOG_FIELDS)]).drop("_g")
+    # Filters on the fields would otherwise be pushed below this projection,
+    # each repeating the regular-expression pass; a generator is a boundary
+    # the optimizer does not push them through, so every line is matched once.
+    return fields.select(F.inline(F.array(F.struct(*fields.columns))))
 
 
 def log_time(text: Column) -> Column:
