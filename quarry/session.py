@@ -18,9 +18,13 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def local_session(cores: str | int = "*", shuffle_partitions: int = 8,
-                  app_name: str = "quarry") -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
-    return (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+                  app_name: str = "quarry", conf: dict[str, str] | None = None) -> SparkSession:
+    """A local session with adaptive execution on and the web UI off;
+    ``conf`` adds or overrides settings."""
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
+    return (builder.master(f"local[{cores}]").appName(app_name)
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

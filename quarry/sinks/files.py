@@ -17,15 +17,23 @@ def write_avro(df: DataFrame, path: str) -> None:
     df.write.format(AVRO_FORMAT).mode("overwrite").save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "json") -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "json",
+                      partitions: int | None = None) -> None:
     """One folder per value combination of ``by``; values live only in folder names.
 
     Rows are rebalanced on the partition columns first: each folder is written
-    by few tasks, so it holds few files, while adaptive execution splits a
+    by one task, so it holds few files, while adaptive execution splits a
     folder that holds a large share of rows over several tasks instead of
-    one.
+    one. The number of write tasks is fixed (by default eight per core, at
+    least the shuffle width) rather than derived from the data volume: with
+    many small folders the cost is per file, and coalescing small data into
+    one task would write every folder in sequence.
     """
-    balanced = df.hint("rebalance", *by)
+    if partitions is None:
+        spark = df.sparkSession
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(8 * spark.sparkContext.defaultParallelism, width)
+    balanced = df.hint("rebalance", partitions, *by)
     balanced.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
 
 

@@ -191,7 +191,7 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, lateness: str = LA
     req = parse_log(lines).where(F.col("ts").isNotNull())
     hourly = (req.withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("requests"), F.sum(bytes_or_zero(F.col("bytes"))).alias("bytes_sent"),
-                   F.approx_count_distinct("host", 0.01).alias("distinct_hosts"))
+                   F.approx_count_distinct("host", 0.02).alias("distinct_hosts"))
               .select(F.col("w.start").alias("hour"), "requests", "bytes_sent", "distinct_hosts"))
     _run(append_files(hourly, f"{root}/result", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/result")
