@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.money import exact_cents
+from quarry.session import stage
 
 
 def running_total(df: DataFrame, value: str, partition_by: Sequence[str],
@@ -63,6 +64,9 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
        hold one row per slice.
     3. Local sessions take their global session id from step 2 and are
        merged by a final aggregation.
+
+    The local sessions are written to the shared folder between steps 1
+    and 2, so the events are read once.
     """
     secs = F.unix_seconds(F.col(ts))
     ev = events.select(F.col(key).alias("_k"), F.col(ts).alias("_ts"),
@@ -77,6 +81,10 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
              .agg(F.min("_ts").alias("_first_ts"), F.max("_ts").alias("_last_ts"),
                   F.min("_s").alias("_first_s"), F.max("_s").alias("_last_s"),
                   F.count(F.lit(1)).alias("_n")))
+    # Both the slice summaries and the final labelling read the local
+    # sessions; write them once (far fewer rows than events) so the events
+    # are read and ordered once.
+    local = stage(local, "sessions")
 
     chunks = (local.groupBy("_k", "_c")
               .agg(F.min("_first_s").alias("_cf"), F.max("_last_s").alias("_cl"),

@@ -21,7 +21,7 @@ from quarry.functions.dates import INVOICE_DATE_FORMAT, INVOICE_DATE_LOOSE_FORMA
 from quarry.functions.money import line_amount, rounded
 from quarry.operators.aggregates import rollup_levels, summarize, top_n, top_n_per_group
 from quarry.operators.windows import previous_value, running_total
-from quarry.session import shared_path
+from quarry.session import shared_path, stage
 from quarry.sinks.files import write_compact
 from quarry.sources.files import load_table
 
@@ -366,9 +366,12 @@ def basket_pair_support(baskets: DataFrame, min_support: float) -> DataFrame:
     items that are frequent on their own are paired (the a-priori rule); the
     pair counts themselves are exact.
     """
+    spark = baskets.sparkSession
+    # Baskets feed four steps below; write them once.
+    baskets = stage(baskets, "baskets")
     n = baskets.select("basket").distinct().count()
     if n == 0:
-        return baskets.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [], "code_a STRING, code_b STRING, invoices BIGINT, support DOUBLE")
     frequent = (baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") / F.lit(n) >= min_support).select("item"))

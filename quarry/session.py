@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -86,3 +87,18 @@ def job_database(spark: SparkSession, name: str) -> str:
     location = f"{shared_root(spark)}/quarry/warehouse/{app}/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder under the shared folder and
+    read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    only once (a checkpoint of an uncached DataFrame computes it twice), and
+    a lost executor re-reads the written files instead of recomputing.
+    """
+    spark = df.sparkSession
+    app = spark.sparkContext.applicationId.replace("/", "_")
+    path = f"{shared_root(spark)}/quarry/stage/{app}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
