@@ -138,3 +138,26 @@ def test_clock_delays(spark):
     df = spark.createDataFrame([(2350, 10), (10, 2350), (2400, 5), (830, 845)], "s int, a int")
     got = [tuple(r) for r in df.select(clock_delay(F.col("s"), F.col("a")), clock_minutes(F.col("s"))).collect()]
     assert got == [(20, 1430), (-20, 10), (5, 0), (15, 510)]
+
+
+def test_python_column_function_matches_rules(spark):
+    import re
+
+    from quarry.functions.udf import map_column, register_function
+
+    def label(text):
+        if text is None:
+            return "Unknown"
+        low = text.lower()
+        if re.search(r"^f$|f.m|w.m", low):
+            return "Female"
+        if re.search(r"m$|ma|m.l", low):
+            return "Male"
+        return "Unknown"
+
+    df = spark.createDataFrame([(t,) for t in ["F", "woman", "human", "NA", None, "Female"]], "Gender string")
+    via_python = [r.Gender for r in map_column(df, "Gender", label, "string").collect()]
+    native = [r[0] for r in df.select(normalize_gender(F.col("Gender"))).collect()]
+    assert via_python == native
+    register_function(spark, "py_gender", label, "string")
+    assert [r[0] for r in df.select(F.expr("py_gender(Gender)")).collect()] == native

@@ -51,3 +51,17 @@ def test_top_referrers_are_the_largest(spark, sf001):
     exact = sorted((r["count"] for r in weblogs.access_log_referrer_counts(spark, sf001).collect()), reverse=True)
     top = weblogs.approx_top_referrers(spark, sf001).orderBy("rank").collect()
     assert [r.approx_count for r in top] == exact[:10]
+
+
+def test_stratified_sample_bounds(spark, data_root):
+    import math
+
+    from quarry.plans import flights
+    sf = os.path.join(data_root, "sf0.1")
+    sample = flights.flight_stratified_sample(spark, sf)
+    kept = dict(map(tuple, sample.groupBy("OP_CARRIER").count().collect()))
+    sizes = dict(map(tuple, flights.flights(spark, sf).groupBy("OP_CARRIER").count().collect()))
+    for carrier, n in sizes.items():
+        k = kept.get(carrier, 0)
+        assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
+    assert sample.count() == flights.flight_stratified_sample(spark, sf).count()
