@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from quarry.functions.clock import clock_delay, clock_minutes, valid_clock
 from quarry.functions.dates import month_start
 from quarry.operators.aggregates import aggregate_by, rollup_levels, top_n_per_group
+from quarry.operators.joins import broadcast_join, bucketed_join, shuffle_join
 from quarry.operators.layout import partition_profile, rebalance
 from quarry.operators.sampling import stratified_sample
 from quarry.operators.windows import trailing_mean
 from quarry.session import job_database, shared_path
-from quarry.sinks.files import AVRO_FORMAT, list_tables, write_avro, write_bucketed, write_partitioned
-from quarry.sources.files import load_table
+from quarry.sinks.files import AVRO_FORMAT, list_tables, materialize, write_avro, write_bucketed, write_partitioned
+from quarry.sources.files import load_table, read_json
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ FLIGHT_DDL = ("id BIGINT, FL_DATE DATE, OP_CARRIER STRING, OP_CARRIER_FL_NUM INT
 ON_TIME_MINUTES = 15
 SAMPLE_SEED = 42
 
-# DuckDB forms of the clock rules, used by the reference SQL below.
+# DuckDB forms of the clock rules, used by the SQL statements below.
 def _duck_minutes(c: str) -> str:
     return f"(CASE WHEN {c} = 2400 THEN 0 ELSE CAST(floor({c} / 100) AS INTEGER) * 60 + (({c} % 100) + 100) % 100 END)"
 
@@ -275,8 +276,6 @@ def broadcast_flight_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two column halves of flight records on ``id``, copying the right
     half to every task (when its size allows) so the left half stays in
     place; every result row is evaluated and counted."""
-    from quarry.operators.joins import broadcast_join
-    from quarry.sinks.files import materialize
     joined = _in_flight_order(broadcast_join(left, right, "id"))
     log.info("broadcast join: %d rows", materialize(joined))
     return joined
@@ -284,8 +283,6 @@ def broadcast_flight_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def shuffle_flight_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """The same join with both halves repartitioned on ``id`` and nothing broadcast."""
-    from quarry.operators.joins import shuffle_join
-    from quarry.sinks.files import materialize
     joined = _in_flight_order(shuffle_join(left, right, "id"))
     log.info("shuffle join: %d rows", materialize(joined))
     return joined
@@ -295,8 +292,6 @@ def bucketed_flight_join(left: DataFrame, right: DataFrame, buckets: int = 3) ->
     """Save both halves as managed Parquet tables in ``buckets`` buckets on
     ``id`` (replacing earlier ones), then join the tables by name: both sides
     are already partitioned alike, so no row moves between tasks."""
-    from quarry.operators.joins import bucketed_join
-    from quarry.sinks.files import materialize
     spark = left.sparkSession
     db = job_database(spark, FLIGHTS_DATABASE)
     write_bucketed(left, f"{db}.flights_left", buckets, ["id"], ["id"])
@@ -306,8 +301,7 @@ def bucketed_flight_join(left: DataFrame, right: DataFrame, buckets: int = 3) ->
     return joined
 
 
-def typed_json_load(path: str, spark: SparkSession) -> DataFrame:
+def typed_json_load(spark: SparkSession, path: str) -> DataFrame:
     """Flight records from JSON Lines against the declared flights schema
     (a DDL string), dates as month/day/year; a malformed record fails the read."""
-    from quarry.sources.files import read_json
     return read_json(spark, path, FLIGHT_DDL, date_format="M/d/y", mode="FAILFAST").select(*FLIGHT_COLUMNS)

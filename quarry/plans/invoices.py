@@ -34,7 +34,7 @@ POOLED_MIN_WEEK = 48
 RFM_REFERENCE_DATE = dt.date(2011, 12, 10)
 SUMMARY_COLUMNS = ("Country", "WeekNumber", "NumInvoices", "TotalQuantity", "InvoiceValue")
 
-# DuckDB forms of the shared rules, used by the reference SQL below.
+# DuckDB forms of the shared rules, used by the SQL statements below.
 _DUCK_MONEY = "round(sum(Quantity * CAST(UnitPrice AS DECIMAL(18,4))), 2)::DOUBLE"
 _DUCK_STRICT_DATE = ("CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{1,2}\\.[0-9]{2}') "
                      "THEN CAST(try_strptime(InvoiceDate, '%d-%m-%Y %H.%M') AS DATE) END")

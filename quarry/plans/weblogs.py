@@ -27,7 +27,7 @@ TABLE_COLUMNS = ("host", "ident", "user", "ts", "method", "path", "protocol", "s
 TABLE_SCHEMA = ("host STRING, ident STRING, user STRING, ts TIMESTAMP, method STRING, path STRING, "
                 "protocol STRING, status INT, bytes BIGINT, referrer STRING, agent STRING, day DATE")
 
-# DuckDB forms of the parsing rules, used by the reference SQL below.
+# DuckDB forms of the parsing rules, used by the SQL statements below.
 _P = COMBINED_LOG_PATTERN.replace("'", "''")
 
 

@@ -33,6 +33,7 @@ def test_sample_survey_counts(spark):
 
 
 def test_counts_from_quoted_lines(spark):
+    # Made-up survey lines with quoting, an empty age and a line break.
     lines = spark.createDataFrame([
         ('1,2014-08-01,30,M,"Korea, South",NA',),
         ('2,2014-08-01,41,F,"Korea, South",NA',),
@@ -115,6 +116,7 @@ def test_url_origin(spark):
 
 
 def test_referrers_direct_and_malformed(spark):
+    # Made-up log lines; 'garbage' and '' are deliberately malformed.
     good = '1.2.3.4 - - [01/Mar/2021:00:00:01 +0000] "GET /a HTTP/1.1" 200 5 "{}" "agent"'
     lines = spark.createDataFrame([(good.format("-"),), (good.format(" - "),), (good.format("https://a.example/p"),),
                                    ("garbage",), ("",)], "value string")

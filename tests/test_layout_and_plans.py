@@ -105,6 +105,7 @@ def test_csv_table_keeps_values(spark, scratch):
 
 
 def test_feed_reasons(spark):
+    # Made-up feed lines, some deliberately corrupted for the test.
     good = '4/5/2000,AA,1,ABC,"City, ST",DEF,"Town, ST",800,805,900,5,910,905,0,300'
     lines = spark.createDataFrame([
         (ff.HEADER,), ("",), (good,), (good.replace("4/5/2000", "2/30/2000"),),
@@ -118,6 +119,7 @@ def test_feed_reasons(spark):
 
 
 def test_strict_load_fails_even_on_count(spark):
+    # A made-up, deliberately truncated feed line.
     lines = spark.createDataFrame([("4/5/2000,AA,x",)], "value string")
     with pytest.raises(Exception, match="malformed flight line"):
         ff.strict_load(lines).count()
