@@ -305,3 +305,20 @@ def typed_json_load(spark: SparkSession, path: str) -> DataFrame:
     """Flight records from JSON Lines against the declared flights schema
     (a DDL string), dates as month/day/year; a malformed record fails the read."""
     return read_json(spark, path, FLIGHT_DDL, date_format="M/d/y", mode="FAILFAST").select(*FLIGHT_COLUMNS)
+
+
+def flight_cancellations_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, cancellations and cancellation rate per carrier and scheduled
+    departure hour, to show when in the day each carrier cancels."""
+    df = flights(spark, data_dir).where(F.col("CRS_DEP_TIME").isNotNull())
+    hour = F.floor(clock_minutes(F.col("CRS_DEP_TIME")) / 60).cast("int")
+    out = (df.groupBy("OP_CARRIER", hour.alias("dep_hour"))
+           .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("CANCELLED") == 1).alias("cancelled")))
+    return out.withColumn("cancel_rate", F.col("cancelled") / F.col("flights"))
+
+
+FLIGHT_CANCELLATIONS_BY_DEPARTURE_HOUR_SQL = f"""
+SELECT OP_CARRIER, CAST(floor({_duck_minutes('CRS_DEP_TIME')} / 60) AS INTEGER) AS dep_hour, count(*) AS flights,
+       count_if(CANCELLED = 1) AS cancelled, count_if(CANCELLED = 1) / count(*) AS cancel_rate
+FROM flights WHERE CRS_DEP_TIME IS NOT NULL GROUP BY 1, 2
+"""

@@ -428,3 +428,23 @@ def weekly_summary_upsert(spark: SparkSession, data_dir: str, year: int = REPORT
 
 
 WEEKLY_SUMMARY_UPSERT_SQL = WEEKLY_SALES_YEAR_SQL
+
+
+def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: identified customers with a purchase, those with purchases
+    on two or more invoices, and the repeat share (cancellations left out)."""
+    lines = invoice_lines(spark, data_dir)
+    buying = lines.where(F.col("CustomerID").isNotNull() & ~F.col("InvoiceNo").startswith("C"))
+    per_customer = (buying.select("Country", "CustomerID", "InvoiceNo").distinct()
+                    .groupBy("Country", "CustomerID").agg(F.count(F.lit(1)).alias("_invoices")))
+    out = per_customer.groupBy("Country").agg(F.count(F.lit(1)).alias("customers"),
+                                              F.count_if(F.col("_invoices") >= 2).alias("repeat_customers"))
+    return out.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
+CUSTOMER_REPEAT_RATE_SQL = """
+WITH c AS (SELECT Country, CustomerID, count(DISTINCT InvoiceNo) AS n FROM invoice_lines
+           WHERE CustomerID IS NOT NULL AND NOT starts_with(InvoiceNo, 'C') GROUP BY 1, 2)
+SELECT Country, count(*) AS customers, count_if(n >= 2) AS repeat_customers, count_if(n >= 2) / count(*) AS repeat_rate
+FROM c GROUP BY Country
+"""

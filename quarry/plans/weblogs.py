@@ -281,3 +281,21 @@ def approx_top_referrers(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     counts = referrer_counts(log_lines(spark, data_dir))
     top = top_n(counts, [F.col("count").desc(), F.col("referrer").asc()], n)
     return top.select("rank", "referrer", F.col("count").alias("approx_count"))
+
+
+def access_log_error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, client errors (4xx), server errors (5xx) and their share per UTC day."""
+    req = timed_requests(spark, data_dir)
+    client = F.count_if(F.col("status").startswith("4"))
+    server = F.count_if(F.col("status").startswith("5"))
+    out = req.groupBy("day").agg(F.count(F.lit(1)).alias("requests"), client.alias("client_errors"),
+                                 server.alias("server_errors"))
+    return out.withColumn("error_rate", (F.col("client_errors") + F.col("server_errors")) / F.col("requests"))
+
+
+ACCESS_LOG_ERROR_RATE_DAILY_SQL = f"""
+SELECT {_DUCK_DAY} AS day, count(*) AS requests, count_if(starts_with(status, '4')) AS client_errors,
+       count_if(starts_with(status, '5')) AS server_errors,
+       (count_if(starts_with(status, '4')) + count_if(starts_with(status, '5'))) / count(*) AS error_rate
+FROM {_DUCK_PARSED} WHERE matched AND ts IS NOT NULL GROUP BY 1
+"""
