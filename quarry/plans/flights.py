@@ -322,3 +322,12 @@ SELECT OP_CARRIER, CAST(floor({_duck_minutes('CRS_DEP_TIME')} / 60) AS INTEGER)
        count_if(CANCELLED = 1) AS cancelled, count_if(CANCELLED = 1) / count(*) AS cancel_rate
 FROM flights WHERE CRS_DEP_TIME IS NOT NULL GROUP BY 1, 2
 """
+
+
+# Origin airports and days with at least 10 departures of which at least a
+# fifth were cancelled (what the cancellation-alert stream maintains).
+AIRPORT_CANCELLATION_ALERTS_SQL = """
+SELECT ORIGIN, FL_DATE, count(*) AS departures, count_if(CANCELLED = 1) AS cancelled,
+       count_if(CANCELLED = 1) / count(*) AS cancel_rate
+FROM flights GROUP BY 1, 2 HAVING count(*) >= 10 AND count_if(CANCELLED = 1) / count(*) >= 0.2
+"""

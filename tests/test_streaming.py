@@ -53,3 +53,29 @@ def test_log_ingest_exactly_once(spark, sf001, scratch):
     assert table.count() == parsed.where(F.col("ts").isNotNull()).count()
     quarantine = spark.read.schema("value STRING").json(os.path.join(root, "quarantine"))
     assert table.count() + quarantine.count() == lines.count()
+
+
+def test_streams_equal_batch_reports(spark, sf001, duck):
+    from quarry.plans import flight_feed, flights, invoices, survey
+    from quarry.streaming import jobs
+
+    assert same_rows(jobs.stream_flight_feed_ingest(spark, sf001).collect(),
+                     flight_feed.flight_feed_load(spark, sf001).collect())
+    assert same_rows(jobs.stream_weekly_sales(spark, sf001).collect(),
+                     invoices.weekly_sales_year(spark, sf001).collect())
+    assert same_rows(jobs.stream_survey_country_counts(spark, sf001).collect(),
+                     survey.survey_country_counts(spark, sf001).collect())
+    assert same_rows(jobs.stream_airport_cancellation_alerts(spark, sf001).collect(),
+                     duck.execute(flights.AIRPORT_CANCELLATION_ALERTS_SQL).fetchall())
+
+
+def test_feed_outcomes_cover_every_line(spark, sf001):
+    from quarry.plans import flight_feed
+
+    lines = flight_feed.feed_lines(spark, sf001)
+    report = dict(map(tuple, flight_feed.flight_feed_validation_report(spark, sf001).collect()))
+    assert sum(report.values()) == flight_feed.data_lines(lines).count()
+    assert report["ok"] == flight_feed.flight_feed_load(spark, sf001).count()
+    dates = flight_feed.flight_feed_date_parse(spark, sf001)
+    assert dates.count() == sum(report.values())
+    assert dates.groupBy("raw_date").agg(F.countDistinct("FL_DATE").alias("n")).where("n > 1").count() == 0
