@@ -65,3 +65,26 @@ def test_stratified_sample_bounds(spark, data_root):
         k = kept.get(carrier, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
     assert sample.count() == flights.flight_stratified_sample(spark, sf).count()
+
+
+def test_unseen_top_n_is_exact(spark):
+    import random
+
+    from pyspark.ml.recommendation import ALS
+
+    rnd = random.Random(9)
+    # One heavy buyer who rated most items, plus light ones.
+    rows = [(0, i, 1.0 + rnd.random()) for i in range(45)]
+    rows += [(u, rnd.randint(0, 49), 1.0 + rnd.random()) for u in range(1, 30) for _ in range(3)]
+    ratings = spark.createDataFrame(rows, "user int, item int, rating double").dropDuplicates(["user", "item"])
+    model = ALS(userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=True, rank=4, maxIter=5,
+                seed=1).fit(ratings)
+    got = {(r.user, r.item) for r in models.unseen_top_n(model, ratings, 3, first_k=4).collect()}
+    users = {r.id: r.features for r in model.userFactors.collect()}
+    items = {r.id: r.features for r in model.itemFactors.collect()}
+    seen = {(r.user, r.item) for r in ratings.collect()}
+    want = set()
+    for u, uf in users.items():
+        scored = sorted(((-sum(a * b for a, b in zip(uf, f)), i) for i, f in items.items() if (u, i) not in seen))
+        want |= {(u, i) for _, i in scored[:3]}
+    assert got == want
