@@ -71,7 +71,7 @@ def flight_route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLIGHT_ROUTE_STATS_SQL = """
-SELECT ORIGIN, DEST, count(*) AS flights, count_if(CANCELLED = 1) AS cancelled,
+SELECT ORIGIN, DEST, count(*) AS flights, CAST(count_if(CANCELLED = 1) AS BIGINT) AS cancelled,
        count_if(CANCELLED = 1) / count(*) AS cancel_rate, avg(DISTANCE) AS avg_distance
 FROM flights GROUP BY 1, 2
 """
@@ -86,7 +86,7 @@ def airport_daily_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AIRPORT_DAILY_DEPARTURES_SQL = f"""
-SELECT ORIGIN, FL_DATE, count(*) AS departures, count_if(CANCELLED = 1) AS cancelled,
+SELECT ORIGIN, FL_DATE, count(*) AS departures, CAST(count_if(CANCELLED = 1) AS BIGINT) AS cancelled,
        avg({_duck_delay('CRS_DEP_TIME', 'DEP_TIME')}) AS avg_dep_delay
 FROM flights GROUP BY 1, 2
 """
@@ -110,7 +110,7 @@ CARRIER_ON_TIME_PERFORMANCE_SQL = f"""
 WITH f AS (SELECT *, (CANCELLED IS DISTINCT FROM 1) AND ARR_TIME IS NOT NULL AND CRS_ARR_TIME IS NOT NULL AS arrived,
                   {_duck_delay('CRS_ARR_TIME', 'ARR_TIME')} AS delay FROM flights)
 SELECT OP_CARRIER, CAST(date_trunc('month', FL_DATE) AS DATE) AS month, count(*) AS scheduled,
-       count_if(CANCELLED = 1) AS cancelled, count_if(arrived) AS arrived, count_if(arrived AND delay <= 15) AS on_time,
+       CAST(count_if(CANCELLED = 1) AS BIGINT) AS cancelled, CAST(count_if(arrived) AS BIGINT) AS arrived, CAST(count_if(arrived AND delay <= 15) AS BIGINT) AS on_time,
        CASE WHEN count_if(arrived) > 0 THEN count_if(arrived AND delay <= 15) / count_if(arrived) END AS on_time_rate,
        avg(CASE WHEN arrived THEN delay END) AS avg_arrival_delay
 FROM f GROUP BY 1, 2
@@ -189,7 +189,7 @@ def flight_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLIGHT_COUNTS_ROLLUP_SQL = """
 SELECT OP_CARRIER, ORIGIN, CAST(grouping(OP_CARRIER) + grouping(ORIGIN) AS INTEGER) AS level,
-       count(*) AS flights, count_if(CANCELLED = 1) AS cancelled
+       count(*) AS flights, CAST(count_if(CANCELLED = 1) AS BIGINT) AS cancelled
 FROM flights GROUP BY ROLLUP (OP_CARRIER, ORIGIN)
 """
 
@@ -319,7 +319,7 @@ def flight_cancellations_by_departure_hour(spark: SparkSession, data_dir: str) -
 
 FLIGHT_CANCELLATIONS_BY_DEPARTURE_HOUR_SQL = f"""
 SELECT OP_CARRIER, CAST(floor({_duck_minutes('CRS_DEP_TIME')} / 60) AS INTEGER) AS dep_hour, count(*) AS flights,
-       count_if(CANCELLED = 1) AS cancelled, count_if(CANCELLED = 1) / count(*) AS cancel_rate
+       CAST(count_if(CANCELLED = 1) AS BIGINT) AS cancelled, count_if(CANCELLED = 1) / count(*) AS cancel_rate
 FROM flights WHERE CRS_DEP_TIME IS NOT NULL GROUP BY 1, 2
 """
 
@@ -327,7 +327,7 @@ FROM flights WHERE CRS_DEP_TIME IS NOT NULL GROUP BY 1, 2
 # Origin airports and days with at least 10 departures of which at least a
 # fifth were cancelled (what the cancellation-alert stream maintains).
 AIRPORT_CANCELLATION_ALERTS_SQL = """
-SELECT ORIGIN, FL_DATE, count(*) AS departures, count_if(CANCELLED = 1) AS cancelled,
+SELECT ORIGIN, FL_DATE, count(*) AS departures, CAST(count_if(CANCELLED = 1) AS BIGINT) AS cancelled,
        count_if(CANCELLED = 1) / count(*) AS cancel_rate
 FROM flights GROUP BY 1, 2 HAVING count(*) >= 10 AND count_if(CANCELLED = 1) / count(*) >= 0.2
 """

@@ -445,6 +445,6 @@ def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_REPEAT_RATE_SQL = """
 WITH c AS (SELECT Country, CustomerID, count(DISTINCT InvoiceNo) AS n FROM invoice_lines
            WHERE CustomerID IS NOT NULL AND NOT starts_with(InvoiceNo, 'C') GROUP BY 1, 2)
-SELECT Country, count(*) AS customers, count_if(n >= 2) AS repeat_customers, count_if(n >= 2) / count(*) AS repeat_rate
+SELECT Country, count(*) AS customers, CAST(count_if(n >= 2) AS BIGINT) AS repeat_customers, count_if(n >= 2) / count(*) AS repeat_rate
 FROM c GROUP BY Country
 """

@@ -114,7 +114,7 @@ def survey_treatment_rate_by_country(spark: SparkSession, data_dir: str) -> Data
 
 
 SURVEY_TREATMENT_RATE_BY_COUNTRY_SQL = """
-SELECT Country, count(*) AS respondents, count_if(treatment = 'Yes') AS treated,
+SELECT Country, count(*) AS respondents, CAST(count_if(treatment = 'Yes') AS BIGINT) AS treated,
        count_if(treatment = 'Yes') / count(*) AS treatment_rate
 FROM survey_responses GROUP BY Country
 """
@@ -130,9 +130,9 @@ def survey_interference_crosstab(spark: SparkSession, data_dir: str) -> DataFram
 
 
 SURVEY_INTERFERENCE_CROSSTAB_SQL = """
-SELECT work_interfere, count_if(treatment = 'Yes') AS treatment_yes,
-       count_if(treatment = 'No') AS treatment_no,
-       count(*) - count_if(treatment = 'Yes') - count_if(treatment = 'No') AS treatment_other
+SELECT work_interfere, CAST(count_if(treatment = 'Yes') AS BIGINT) AS treatment_yes,
+       CAST(count_if(treatment = 'No') AS BIGINT) AS treatment_no,
+       CAST(count(*) - count_if(treatment = 'Yes') - count_if(treatment = 'No') AS BIGINT) AS treatment_other
 FROM survey_responses GROUP BY work_interfere
 """
 

@@ -256,7 +256,7 @@ def access_log_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCESS_LOG_BOT_SHARE_SQL = f"""
-SELECT {_DUCK_DAY} AS day, count(*) AS requests, count_if(contains(lower(agent), 'bot')) AS bot_requests,
+SELECT {_DUCK_DAY} AS day, count(*) AS requests, CAST(count_if(contains(lower(agent), 'bot')) AS BIGINT) AS bot_requests,
        count_if(contains(lower(agent), 'bot')) / count(*) AS bot_share
 FROM {_DUCK_PARSED} WHERE matched AND ts IS NOT NULL GROUP BY 1
 """
@@ -294,8 +294,8 @@ def access_log_error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 ACCESS_LOG_ERROR_RATE_DAILY_SQL = f"""
-SELECT {_DUCK_DAY} AS day, count(*) AS requests, count_if(starts_with(status, '4')) AS client_errors,
-       count_if(starts_with(status, '5')) AS server_errors,
+SELECT {_DUCK_DAY} AS day, count(*) AS requests, CAST(count_if(starts_with(status, '4')) AS BIGINT) AS client_errors,
+       CAST(count_if(starts_with(status, '5')) AS BIGINT) AS server_errors,
        (count_if(starts_with(status, '4')) + count_if(starts_with(status, '5'))) / count(*) AS error_rate
 FROM {_DUCK_PARSED} WHERE matched AND ts IS NOT NULL GROUP BY 1
 """
