@@ -70,5 +70,7 @@ def _norm(v):
 
 def same_rows(got, expected) -> bool:
     """Order-insensitive comparison with floats to 6 places."""
-    norm = lambda rows: sorted(tuple(_norm(x) for x in r) for r in rows)
+    def norm(rows):
+        return sorted(tuple(_norm(x) for x in r) for r in rows)
+
     return norm(got) == norm(expected)

@@ -163,3 +163,19 @@ def test_python_column_function_matches_rules(spark):
     assert via_python == native
     register_function(spark, "py_gender", label, "string")
     assert [r[0] for r in df.select(F.expr("py_gender(Gender)")).collect()] == native
+
+
+def test_weekly_merge_is_idempotent(spark, sf001):
+    from quarry.plans import invoices
+
+    dated = invoices.lines_of_year(invoices.invoice_lines(spark, sf001), 2010)
+    split = dt.date(2010, 7, 1)
+    base = invoices.weekly_summary(dated.where(F.col("_date") < F.lit(split))).select(*invoices.SUMMARY_COLUMNS)
+    increment = dated.where(F.col("_date") >= F.lit(split))
+    once = invoices.merge_weekly_summary(base, dated, increment)
+    twice = invoices.merge_weekly_summary(once, dated, increment)
+    full = invoices.weekly_sales(invoices.invoice_lines(spark, sf001), 2010)
+    def rows(df):
+        return sorted(map(tuple, df.select(*invoices.SUMMARY_COLUMNS).collect()))
+
+    assert rows(once) == rows(twice) == rows(full)
