@@ -44,7 +44,7 @@ def previous_value(df: DataFrame, value: str, partition_by: Sequence[str],
 
 
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
-               chunk_seconds: int = 3600) -> DataFrame:
+               chunk_seconds: int = 300) -> DataFrame:
     """Inactivity sessions per key: one row per session with ``session_start``,
     ``session_end`` and ``requests``.
 
@@ -54,9 +54,10 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
     A key that holds a large share of all events must not land in one task,
     so sessions are built in three steps:
 
-    1. Events are cut into (key, time chunk) slices; within each slice
-       sessions are found with a window. Slices spread a hot key over many
-       tasks.
+    1. Events are cut into (key, time chunk) slices of ``chunk_seconds``;
+       within each slice sessions are found with a window. Slices spread a
+       hot key over many tasks, and bound what one task holds by the key's
+       rate rather than its total volume.
     2. Each slice is summarised (first and last instant, number of local
        sessions). A slice continues the previous slice of its key when its
        first event is within the gap of that slice's last event; chains of

@@ -49,7 +49,7 @@ def test_sessionize_matches_brute_force(spark):
         for _ in range(rnd.randint(1, 15)):
             events.append((f"h{h}", base + dt.timedelta(seconds=rnd.randint(0, 5 * 86400))))
     df = spark.createDataFrame(events, "host string, ts timestamp")
-    for chunk in (600, 3600, 86400):
+    for chunk in (60, 300, 3600, 86400):
         got = {tuple(r) for r in sessionize(df, "host", "ts", 1800, chunk_seconds=chunk).collect()}
         assert got == brute_sessions(events, 1800)
 
