@@ -130,30 +130,53 @@ FROM r WHERE trim(referrer) <> '-' GROUP BY 1
 """
 
 
-def ingest_access_log(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Typed log table partitioned by UTC day, and a quarantine of the raw
-    lines that do not match or whose time does not read (JSON Lines text, so
-    any byte of a line survives the round trip). Both are replaced."""
+def ingest_access_log(lines: DataFrame, root: str) -> tuple[str, str]:
+    """Parse every line once into a typed log table partitioned by UTC day,
+    with a quarantine of the raw lines that do not match or whose time does
+    not read. Returns (table folder, quarantine folder); both are replaced.
+
+    One write, split by a ``readable`` flag, keeps the expensive parse to a
+    single pass: the table is ``<root>/lines/readable=true`` (partitioned by
+    day) and the unreadable lines' text is then copied from the small
+    ``readable=false`` part to ``<root>/quarantine`` as JSON Lines, so any
+    byte of a line survives the round trip.
+    """
     parsed = parse_log(lines)
-    typed = parsed.where(F.col("ts").isNotNull()).select(
+    readable = F.col("ts").isNotNull()
+    staged = parsed.select(
         "host", "ident", "user", "ts", "method", "path", "protocol",
         F.col("status").cast("int").alias("status"),
         F.when(F.col("bytes") != "-", F.col("bytes").try_cast("bigint")).alias("bytes"),
-        "referrer", "agent", "day")
-    typed.write.mode("overwrite").partitionBy("day").parquet(table_path)
-    parsed.where(F.col("ts").isNull()).select("value").write.mode("overwrite").json(quarantine_path)
+        "referrer", "agent", F.when(~readable, F.col("value")).alias("value"),
+        readable.alias("readable"), "day")
+    staged.write.mode("overwrite").partitionBy("readable", "day").parquet(f"{root}/lines")
+    spark = lines.sparkSession
+    bad = spark.read.parquet(f"{root}/lines").where(~F.col("readable")).select("value")
+    bad.write.mode("overwrite").json(f"{root}/quarantine")
+    return f"{root}/lines/readable=true", f"{root}/quarantine"
+
+
+def read_log_table(spark: SparkSession, table: str) -> DataFrame:
+    """The typed log table written by ``ingest_access_log``.
+
+    Read through the parent folder with a partition filter, so an input
+    without a single readable line gives an empty table rather than a
+    missing folder.
+    """
+    parent = table.rsplit("/readable=true", 1)[0]
+    return (spark.read.schema(TABLE_SCHEMA + ", readable BOOLEAN").parquet(parent)
+            .where(F.col("readable")).select(*TABLE_COLUMNS))
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> str:
+def _ingested(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     root = shared_path(spark, "access_log_ingest", data_dir)
-    ingest_access_log(log_lines(spark, data_dir), f"{root}/table", f"{root}/quarantine")
-    return root
+    return ingest_access_log(log_lines(spark, data_dir), root)
 
 
 def access_log_to_parquet_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, day-partitioned log table (read back)."""
-    root = _ingested(spark, data_dir)
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/table").select(*TABLE_COLUMNS)
+    table, _ = _ingested(spark, data_dir)
+    return read_log_table(spark, table)
 
 
 ACCESS_LOG_TO_PARQUET_BY_DAY_SQL = f"""
@@ -169,8 +192,8 @@ FROM {_DUCK_PARSED} WHERE matched AND ts IS NOT NULL
 
 def access_log_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines that are not combined-format or whose time does not read."""
-    root = _ingested(spark, data_dir)
-    return spark.read.schema("value STRING").json(f"{root}/quarantine")
+    _, quarantine = _ingested(spark, data_dir)
+    return spark.read.schema("value STRING").json(quarantine)
 
 
 ACCESS_LOG_MALFORMED_QUARANTINE_SQL = f"SELECT value FROM {_DUCK_PARSED} WHERE NOT matched OR ts IS NULL"

@@ -125,3 +125,22 @@ def test_strict_load_fails_even_on_count(spark):
         ff.strict_load(lines).count()
     clean = spark.createDataFrame([('4/5/2000,AA,1,ABC,"C, ST",DEF,"T, ST",800,805,900,5,910,905,0,300',)], "value string")
     assert ff.strict_load(clean).count() == 1
+
+
+def test_log_ingest_one_pass_layout(spark, scratch):
+    from quarry.plans.weblogs import TABLE_COLUMNS, ingest_access_log, read_log_table
+
+    # Made-up log lines; the second is deliberately malformed.
+    good = '1.2.3.4 - - [01/Mar/2021:23:30:00 -0700] "GET /a HTTP/1.1" 200 - "-" "bot/1.0"'
+    lines = spark.createDataFrame([(good,), ("not a log line\nwith a break",)], "value string")
+    table, quarantine = ingest_access_log(lines, os.path.join(scratch, "ingest"))
+    days = [d for d in os.listdir(table) if d.startswith("day=")]
+    assert days == ["day=2021-03-02"]
+    rows = read_log_table(spark, table).collect()
+    assert len(rows) == 1 and rows[0].bytes is None and rows[0].status == 200
+    assert read_log_table(spark, table).columns == list(TABLE_COLUMNS)
+    bad = spark.read.schema("value STRING").json(quarantine).collect()
+    assert [r.value for r in bad] == ["not a log line\nwith a break"]
+    only_bad = spark.createDataFrame([("x",)], "value string")
+    empty_table, _ = ingest_access_log(only_bad, os.path.join(scratch, "ingest2"))
+    assert read_log_table(spark, empty_table).count() == 0
