@@ -151,7 +151,7 @@ def ingest_access_log(lines: DataFrame, root: str) -> tuple[str, str]:
         readable.alias("readable"), "day")
     staged.write.mode("overwrite").partitionBy("readable", "day").parquet(f"{root}/lines")
     spark = lines.sparkSession
-    bad = spark.read.parquet(f"{root}/lines").where(~F.col("readable")).select("value")
+    bad = spark.read.parquet(f"{root}/lines").where(~F.col("readable").cast("boolean")).select("value")
     bad.write.mode("overwrite").json(f"{root}/quarantine")
     return f"{root}/lines/readable=true", f"{root}/quarantine"
 
