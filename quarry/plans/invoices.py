@@ -334,21 +334,35 @@ def invoice_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 INVOICE_LINES_DEDUP_SQL = "SELECT DISTINCT * FROM invoice_lines"
 
 
-def clean_load(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write lines whose date reads as 'd-M-yyyy H.mm' (wall clock) as a typed
-    table with ``InvoiceTs`` and ``is_cancellation``; other lines go, raw, to
-    the quarantine. Both outputs are replaced."""
+def clean_load(lines: DataFrame, root: str) -> tuple[str, str]:
+    """Split invoice lines in one pass by whether their date reads as
+    'd-M-yyyy H.mm' (wall clock): readable lines become a typed table with
+    ``InvoiceTs`` and ``is_cancellation`` (``<root>/lines/readable=true``),
+    the others keep their raw values in the quarantine
+    (``<root>/lines/readable=false``). Returns (table, quarantine); both are
+    replaced on every run."""
     ts = parse_wall_clock(F.col("InvoiceDate"), INVOICE_DATE_LOOSE_FORMAT)
     typed = lines.withColumns({"InvoiceTs": ts, "is_cancellation": F.col("InvoiceNo").startswith("C")})
-    typed.where(F.col("InvoiceTs").isNotNull()).write.mode("overwrite").parquet(table_path)
-    typed.where(F.col("InvoiceTs").isNull()).select(*lines.columns).write.mode("overwrite").parquet(quarantine_path)
+    typed = typed.withColumn("readable", F.col("InvoiceTs").isNotNull())
+    typed.write.mode("overwrite").partitionBy("readable").parquet(f"{root}/lines")
+    return f"{root}/lines/readable=true", f"{root}/lines/readable=false"
+
+
+CLEAN_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID",
+                 "Country", "InvoiceTs", "is_cancellation")
+
+
+def read_clean_part(spark: SparkSession, part: str) -> DataFrame:
+    """One side of ``clean_load``'s output (empty when that side has no line)."""
+    parent, flag = part.rsplit("/readable=", 1)
+    return (spark.read.parquet(parent).where(F.col("readable").cast("boolean") == (flag == "true"))
+            .select(*CLEAN_COLUMNS))
 
 
 def invoice_lines_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed invoice lines with a real timestamp; unreadable dates quarantined."""
-    root = shared_path(spark, "invoice_lines_clean_load", data_dir)
-    clean_load(invoice_lines(spark, data_dir), f"{root}/table", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/table")
+    table, _ = clean_load(invoice_lines(spark, data_dir), shared_path(spark, "invoice_lines_clean_load", data_dir))
+    return read_clean_part(spark, table)
 
 
 INVOICE_LINES_CLEAN_LOAD_SQL = """

@@ -144,3 +144,15 @@ def test_log_ingest_one_pass_layout(spark, scratch):
     only_bad = spark.createDataFrame([("x",)], "value string")
     empty_table, _ = ingest_access_log(only_bad, os.path.join(scratch, "ingest2"))
     assert read_log_table(spark, empty_table).count() == 0
+
+
+def test_invoice_clean_load_keeps_every_line(spark, sf001, scratch):
+    from quarry.plans import invoices
+
+    lines = invoices.invoice_lines(spark, sf001)
+    table, quarantine = invoices.clean_load(lines, os.path.join(scratch, "clean"))
+    good = invoices.read_clean_part(spark, table)
+    bad = invoices.read_clean_part(spark, quarantine)
+    assert good.count() + bad.count() == lines.count()
+    assert bad.where(F.col("InvoiceTs").isNotNull()).count() == 0
+    assert good.schema["InvoiceTs"].dataType.simpleString() == "timestamp_ntz"
