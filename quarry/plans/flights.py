@@ -45,6 +45,7 @@ def _duck_delay(s: str, a: str) -> str:
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights table as stored."""
     return load_table(spark, data_dir, FLIGHTS)
 
 

@@ -46,6 +46,7 @@ _DUCK_DMY_DATE = """(CASE WHEN regexp_full_match(regexp_extract(InvoiceDate, '^\
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice lines as stored."""
     return load_table(spark, data_dir, INVOICES)
 
 

@@ -52,6 +52,7 @@ _DUCK_DAY = "CAST(timezone('UTC', ts) AS DATE)"
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw access log lines as stored."""
     return load_table(spark, data_dir, ACCESS_LOG)
 
 

@@ -179,3 +179,13 @@ def test_weekly_merge_is_idempotent(spark, sf001):
         return sorted(map(tuple, df.select(*invoices.SUMMARY_COLUMNS).collect()))
 
     assert rows(once) == rows(twice) == rows(full)
+
+
+def test_command_line_finds_every_report():
+    from quarry.__main__ import reports
+
+    found = reports()
+    for name in ("weekly_running_total", "access_log_sessions", "stream_referrer_counts", "airport_pagerank",
+                 "customer_repeat_rate", "flight_feed_strict_load"):
+        assert name in found
+    assert "strict_load" not in found and "judged" not in found
