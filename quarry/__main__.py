@@ -1,8 +1,8 @@
 """Run a report from the command line.
 
-    spark-submit -m quarry list
-    spark-submit -m quarry run weekly_running_total /data/raw --show 20
-    spark-submit -m quarry run access_log_sessions /data/raw --out /data/reports/sessions
+    python -m quarry list
+    python -m quarry run weekly_running_total /data/raw --show 20
+    spark-submit --py-files quarry.zip quarry/__main__.py run access_log_sessions /data/raw --out /data/reports/sessions
 
 A report is any public function of ``quarry.plans`` or
 ``quarry.streaming.jobs`` whose parameters start with ``spark, data_dir``.
