@@ -37,9 +37,8 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def duck(sf001):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.read_parquet(f"{sf001}/{t}.parquet").create_view(t)
     return con
 
 
