@@ -53,3 +53,12 @@ def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of every airport over the distinct routes."""
     ranks = pagerank(route_edges(flights(spark, data_dir)))
     return ranks.select(F.col("node").alias("airport"), "rank")
+
+
+ROUTE_CONNECTED_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT ORIGIN AS a, DEST AS b FROM flights
+                     UNION SELECT DISTINCT DEST, ORIGIN FROM flights),
+n AS (SELECT a AS node FROM e UNION SELECT b FROM e),
+r(node, reach) AS (SELECT node, node FROM n UNION SELECT r.node, e.b FROM r JOIN e ON e.a = r.reach)
+SELECT node AS airport, min(reach) AS component FROM r GROUP BY node
+"""
