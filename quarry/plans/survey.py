@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import FEMALE_PATTERN, MALE_PATTERN, normalize_gender, register_recode_function
 from quarry.operators.aggregates import count_by
 from quarry.sources.delimited import parse_delimited
-from quarry.sources.files import load_table
+from quarry.sources.files import load_table, read_csv
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,14 @@ def count_under_age(survey: DataFrame, age_bound: int = AGE_BOUND) -> DataFrame:
     return count_by(survey, ["Country"], F.col("Age") < age_bound)
 
 
+def country_counts_from_csv(spark: SparkSession, path: str, age_bound: int = AGE_BOUND) -> DataFrame:
+    """The under-age country count from survey CSV files with a header row,
+    column types inferred from the content. Quoted fields may hold commas,
+    doubled quotes and line breaks."""
+    survey = read_csv(spark, path, multiLine="true", escape='"')
+    return count_under_age(survey.select("Country", "Age"), age_bound)
+
+
 def survey_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents under 40 per country."""
     return count_under_age(load_table(spark, data_dir, SURVEY).select("Country", "Age"))

@@ -189,3 +189,16 @@ def test_command_line_finds_every_report():
                  "customer_repeat_rate", "flight_feed_strict_load"):
         assert name in found
     assert "strict_load" not in found and "judged" not in found
+
+
+def test_counts_from_csv_with_header(spark, sf001, scratch):
+    import os
+
+    from quarry.plans import survey
+
+    path = os.path.join(scratch, "survey_csv")
+    table = spark.read.parquet(os.path.join(sf001, "survey_responses.parquet"))
+    (table.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    got = survey.country_counts_from_csv(spark, path).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, survey.survey_country_counts(spark, sf001).collect()))
