@@ -156,3 +156,22 @@ def test_invoice_clean_load_keeps_every_line(spark, sf001, scratch):
     assert good.count() + bad.count() == lines.count()
     assert bad.where(F.col("InvoiceTs").isNotNull()).count() == 0
     assert good.schema["InvoiceTs"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_typed_csv_read_fails_fast(spark, sf001, scratch):
+    from quarry.sources.files import read_csv
+
+    df = fl.flights(spark, sf001).drop("id")
+    path = os.path.join(scratch, "flights_csv")
+    df.write.option("header", True).option("dateFormat", "M/d/yyyy").csv(path)
+    schema = fl.FLIGHT_DDL.split(", ", 1)[1]
+    back = read_csv(spark, path, schema, date_format="M/d/y", mode="FAILFAST")
+    assert same_rows(back.collect(), df.collect())
+    # A made-up file with text in an integer column.
+    bad = os.path.join(scratch, "bad_csv")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part.csv"), "w") as fh:
+        fh.write(",".join(fl.FLIGHT_COLUMNS[1:]) + "\n")
+        fh.write('4/5/2000,AA,oops,ABC,"C, ST",DEF,"T, ST",800,805,900,5,910,905,0,300\n')
+    with pytest.raises(Exception):
+        read_csv(spark, bad, schema, date_format="M/d/y", mode="FAILFAST").collect()
