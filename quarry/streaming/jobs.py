@@ -18,6 +18,11 @@ from quarry.plans.survey import count_under_age
 from quarry.plans.weblogs import TABLE_COLUMNS, TABLE_SCHEMA, parse_log, referrer_counts
 from quarry.session import shared_path
 
+# Version of the streams' state and output layout. A stateful query whose
+# state changes must not resume from an old checkpoint, so a new version
+# gives every stream a new folder (old ones are left for their owners).
+STATE_LAYOUT = 2
+
 SESSION_GAP = "30 minutes"
 LATENESS = "6 hours"
 ALERT_MIN_DEPARTURES = 10
@@ -79,6 +84,11 @@ def _table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def _root(spark: SparkSession, job: str, key: str) -> str:
+    """Folder of one stream's checkpoint and outputs, per input and state layout."""
+    return shared_path(spark, f"{job}/v{STATE_LAYOUT}", key)
+
+
 def maintain_referrer_counts(spark: SparkSession, source: str, root: str,
                              files_per_batch: int | None = None) -> DataFrame:
     """Referrer counts over the log files under ``source`` kept at ``root``;
@@ -91,12 +101,12 @@ def maintain_referrer_counts(spark: SparkSession, source: str, root: str,
 def stream_referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrer site counts maintained as log lines arrive."""
     return maintain_referrer_counts(spark, _table_path(data_dir, "access_log"),
-                                    shared_path(spark, "stream_referrer_counts", data_dir))
+                                    _root(spark, "stream_referrer_counts", data_dir))
 
 
 def stream_survey_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under-40 respondents per country, kept current as submissions arrive."""
-    root = shared_path(spark, "stream_survey_country_counts", data_dir)
+    root = _root(spark, "stream_survey_country_counts", data_dir)
     path = _table_path(data_dir, "survey_responses")
     rows = read_stream(spark, path, _schema(spark, path))
     _run(overwrite_each_batch(count_under_age(rows.select("Country", "Age")), f"{root}/result", f"{root}/checkpoint"))
@@ -107,7 +117,7 @@ def stream_airport_cancellation_alerts(spark: SparkSession, data_dir: str,
                                        min_departures: int = ALERT_MIN_DEPARTURES,
                                        min_rate: float = ALERT_MIN_RATE) -> DataFrame:
     """Origin airports and days with heavy cancellations, as flight rows arrive."""
-    root = shared_path(spark, "stream_airport_cancellation_alerts", data_dir)
+    root = _root(spark, "stream_airport_cancellation_alerts", data_dir)
     path = _table_path(data_dir, "flights")
     rows = read_stream(spark, path, _schema(spark, path))
     counts = rows.groupBy("ORIGIN", "FL_DATE").agg(F.count(F.lit(1)).alias("departures"),
@@ -126,7 +136,7 @@ def stream_weekly_sales(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     """The one-year weekly summary maintained as invoice lines arrive; a late
     line updates its own week. The stream keeps per-invoice partial sums as
     state; each batch folds them into the weekly rows."""
-    root = shared_path(spark, "stream_weekly_sales", f"{data_dir}|{year}")
+    root = _root(spark, "stream_weekly_sales", f"{data_dir}|{year}")
     path = _table_path(data_dir, "invoice_lines")
     rows = read_stream(spark, path, _schema(spark, path))
     per_invoice = (lines_of_year(rows, year).groupBy("Country", "WeekNumber", "InvoiceNo")
@@ -146,7 +156,7 @@ def stream_access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving log lines appended to the typed day-partitioned table; bad
     lines appended to a quarantine (JSON Lines)."""
     return ingest_log_stream(spark, _table_path(data_dir, "access_log"),
-                             shared_path(spark, "stream_access_log_ingest", data_dir))
+                             _root(spark, "stream_access_log_ingest", data_dir))
 
 
 def ingest_log_stream(spark: SparkSession, source: str, root: str,
@@ -170,7 +180,7 @@ def ingest_log_stream(spark: SparkSession, source: str, root: str,
 def stream_flight_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving flight CSV lines validated one by one: good rows appended to a
     typed table, bad lines' raw text to a quarantine."""
-    root = shared_path(spark, "stream_flight_feed_ingest", data_dir)
+    root = _root(spark, "stream_flight_feed_ingest", data_dir)
     lines = read_stream(spark, _table_path(data_dir, "flight_feed"), "value STRING")
     checked = judged(lines)
     good_q = append_files(checked.where(F.col("reason") == "ok").select(*FEED_COLUMNS),
@@ -186,7 +196,7 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, lateness: str = LA
     """Requests, bytes and estimated distinct hosts per UTC hour, as lines
     arrive; lines later than ``lateness`` behind the newest time are dropped
     and closed hours leave the state."""
-    root = shared_path(spark, "stream_hourly_traffic", data_dir)
+    root = _root(spark, "stream_hourly_traffic", data_dir)
     lines = read_stream(spark, _table_path(data_dir, "access_log"), "value STRING")
     req = parse_log(lines).where(F.col("ts").isNotNull())
     hourly = (req.withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour").alias("w"))
@@ -201,7 +211,7 @@ def stream_access_sessions(spark: SparkSession, data_dir: str, gap: str = SESSIO
                            lateness: str = LATENESS) -> DataFrame:
     """Each host's visits, emitted when they close (no line within ``gap``
     and the watermark past the session)."""
-    root = shared_path(spark, "stream_access_sessions", data_dir)
+    root = _root(spark, "stream_access_sessions", data_dir)
     lines = read_stream(spark, _table_path(data_dir, "access_log"), "value STRING")
     req = parse_log(lines).where(F.col("ts").isNotNull()).select("host", "ts")
     sessions = (req.withWatermark("ts", lateness).groupBy("host", F.session_window("ts", gap).alias("s"))
