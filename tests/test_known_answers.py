@@ -202,3 +202,11 @@ def test_counts_from_csv_with_header(spark, sf001, scratch):
      .option("ignoreTrailingWhiteSpace", False).csv(path))
     got = survey.country_counts_from_csv(spark, path).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, survey.survey_country_counts(spark, sf001).collect()))
+
+
+def test_line_fields_keep_surrounding_spaces(spark):
+    # Made-up survey lines; the second country has a leading space as stored.
+    lines = spark.createDataFrame([("1,2014-08-01,30,M,Canada,NA",), ("2,2014-08-01,30,M, Canada,NA",),
+                                   ("3,2014-08-01,30,M,Canada ,NA",)], "value string")
+    got = dict(map(tuple, country_counts_from_lines(lines).collect()))
+    assert got == {"Canada": 1, " Canada": 1, "Canada ": 1}
