@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import INVOICE_DATE_FORMAT, INVOICE_DATE_LOOSE_FORMAT, day_month_year, iso_week, month_start, parse_wall_clock
 from quarry.functions.money import line_amount, rounded
 from quarry.operators.aggregates import rollup_levels, summarize, top_n, top_n_per_group
+from quarry.operators.joins import lookup_join
 from quarry.operators.windows import previous_value, running_total
 from quarry.session import shared_path, stage
 from quarry.sinks.files import write_compact
@@ -373,13 +374,19 @@ SELECT *, starts_with(InvoiceNo, 'C') AS is_cancellation FROM t WHERE InvoiceTs
 """
 
 
-def basket_pair_support(baskets: DataFrame, min_support: float) -> DataFrame:
+def basket_pair_support(baskets: DataFrame, min_support: float, hot_items: int = 2000,
+                        salts: int = 32) -> DataFrame:
     """Pairs of items bought together in at least ``min_support`` of baskets.
 
     ``baskets`` holds distinct (basket, item) rows in columns ``basket`` and
     ``item``. A pair is never more frequent than either of its items, so only
     items that are frequent on their own are paired (the a-priori rule); the
     pair counts themselves are exact.
+
+    A basket with more than ``hot_items`` such items would put all of its
+    pairs in one task, so its pairing is split ``salts`` ways: each left item
+    goes to the slice its hash picks and the basket's items are copied to
+    every slice, which still forms each pair exactly once.
     """
     spark = baskets.sparkSession
     # Baskets feed four steps below; write them once.
@@ -391,9 +398,16 @@ def basket_pair_support(baskets: DataFrame, min_support: float) -> DataFrame:
     frequent = (baskets.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") / F.lit(n) >= min_support).select("item"))
     kept = baskets.join(frequent, "item", "left_semi")
-    a, b = kept.alias("a"), kept.alias("b")
-    pairs = (a.join(b, (F.col("a.basket") == F.col("b.basket")) & (F.col("a.item") < F.col("b.item")))
-             .select(F.col("a.item").alias("code_a"), F.col("b.item").alias("code_b")))
+    hot = (kept.groupBy("basket").agg(F.count(F.lit(1)).alias("_size"))
+           .where(F.col("_size") > hot_items).select("basket", F.lit(True).alias("_hot")))
+    kept = stage(lookup_join(kept, hot, "basket", "left"), "kept")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    left = kept.select("basket", F.col("item").alias("code_a"),
+                       F.when(is_hot, F.pmod(F.xxhash64("item"), F.lit(salts))).otherwise(F.lit(0)).alias("_salt"))
+    all_salts = F.array(*[F.lit(i).cast("bigint") for i in range(salts)])
+    right = kept.select("basket", F.col("item").alias("code_b"),
+                        F.explode(F.when(is_hot, all_salts).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"))
+    pairs = left.join(right, ["basket", "_salt"]).where(F.col("code_a") < F.col("code_b"))
     counted = pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("invoices"))
     support = F.col("invoices") / F.lit(n)
     return counted.where(support >= min_support).withColumn("support", support)

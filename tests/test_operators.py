@@ -101,13 +101,15 @@ def test_pair_support_matches_brute_force(spark):
     rows = [(b, c) for b, items in baskets.items() for c in items]
     df = spark.createDataFrame(rows, "basket string, item string")
     got = {(r.code_a, r.code_b): r.invoices for r in basket_pair_support(df, 0.05).collect()}
+    # Every basket treated as hot exercises the split pairing.
+    salted = {(r.code_a, r.code_b): r.invoices for r in basket_pair_support(df, 0.05, hot_items=2, salts=3).collect()}
     counts = defaultdict(int)
     for items in baskets.values():
         for a in items:
             for b in items:
                 if a < b:
                     counts[(a, b)] += 1
-    assert got == {k: v for k, v in counts.items() if v / len(baskets) >= 0.05}
+    assert got == salted == {k: v for k, v in counts.items() if v / len(baskets) >= 0.05}
 
 
 def test_rollup_levels(spark):
