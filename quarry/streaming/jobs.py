@@ -196,8 +196,15 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, lateness: str = LA
     """Requests, bytes and estimated distinct hosts per UTC hour, as lines
     arrive; lines later than ``lateness`` behind the newest time are dropped
     and closed hours leave the state."""
-    root = _root(spark, "stream_hourly_traffic", data_dir)
-    lines = read_stream(spark, _table_path(data_dir, "access_log"), "value STRING")
+    return maintain_hourly_traffic(spark, _table_path(data_dir, "access_log"),
+                                   _root(spark, "stream_hourly_traffic", data_dir), lateness)
+
+
+def maintain_hourly_traffic(spark: SparkSession, source: str, root: str, lateness: str = LATENESS,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Hourly traffic over the log files under ``source``; an hour is written
+    once the watermark (newest time minus ``lateness``) has passed its end."""
+    lines = read_stream(spark, source, "value STRING", files_per_batch)
     req = parse_log(lines).where(F.col("ts").isNotNull())
     hourly = (req.withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("requests"), F.sum(bytes_or_zero(F.col("bytes"))).alias("bytes_sent"),

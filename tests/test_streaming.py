@@ -79,3 +79,33 @@ def test_feed_outcomes_cover_every_line(spark, sf001):
     dates = flight_feed.flight_feed_date_parse(spark, sf001)
     assert dates.count() == sum(report.values())
     assert dates.groupBy("raw_date").agg(F.countDistinct("FL_DATE").alias("n")).where("n > 1").count() == 0
+
+
+def test_hourly_traffic_watermark(spark, scratch):
+    import datetime as dt
+
+    from quarry.streaming.jobs import maintain_hourly_traffic
+
+    # Made-up log lines written as files that arrive one after another.
+    def line(t: dt.datetime, host: str) -> str:
+        stamp = t.strftime("%d/%b/%Y:%H:%M:%S")
+        return f'{host} - - [{stamp} +0000] "GET /a HTTP/1.1" 200 10 "-" "agent"'
+
+    base = dt.datetime(2021, 3, 1, 0, 0, 0)
+    batches = [
+        [line(base + dt.timedelta(minutes=5), "h1"), line(base + dt.timedelta(minutes=50), "h2")],
+        [line(base + dt.timedelta(hours=8), "h1")],
+        # Seven hours behind the newest time: later than the six-hour watermark.
+        [line(base + dt.timedelta(hours=1, minutes=10), "h3")],
+        [line(base + dt.timedelta(hours=20), "h1")],
+    ]
+    source = os.path.join(scratch, "arriving")
+    os.makedirs(source)
+    root = os.path.join(scratch, "hourly")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame([(v,) for v in batch], "value string").write.parquet(os.path.join(source, f"b{i}"))
+    result = maintain_hourly_traffic(spark, source + "/*", root, files_per_batch=1)
+    got = {r.hour: (r.requests, r.bytes_sent, r.distinct_hosts) for r in result.collect()}
+    assert got[base] == (2, 20, 2)
+    assert base + dt.timedelta(hours=1) not in got
+    assert got[base + dt.timedelta(hours=8)] == (1, 10, 1)
