@@ -218,8 +218,15 @@ def stream_access_sessions(spark: SparkSession, data_dir: str, gap: str = SESSIO
                            lateness: str = LATENESS) -> DataFrame:
     """Each host's visits, emitted when they close (no line within ``gap``
     and the watermark past the session)."""
-    root = _root(spark, "stream_access_sessions", data_dir)
-    lines = read_stream(spark, _table_path(data_dir, "access_log"), "value STRING")
+    return maintain_sessions(spark, _table_path(data_dir, "access_log"),
+                             _root(spark, "stream_access_sessions", data_dir), gap, lateness)
+
+
+def maintain_sessions(spark: SparkSession, source: str, root: str, gap: str = SESSION_GAP,
+                      lateness: str = LATENESS, files_per_batch: int | None = None) -> DataFrame:
+    """Sessions of the log files under ``source``, appended to ``root/result``
+    as they close; ``session_end`` is the session's last request."""
+    lines = read_stream(spark, source, "value STRING", files_per_batch)
     req = parse_log(lines).where(F.col("ts").isNotNull()).select("host", "ts")
     sessions = (req.withWatermark("ts", lateness).groupBy("host", F.session_window("ts", gap).alias("s"))
                 .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),

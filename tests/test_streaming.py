@@ -109,3 +109,29 @@ def test_hourly_traffic_watermark(spark, scratch):
     assert got[base] == (2, 20, 2)
     assert base + dt.timedelta(hours=1) not in got
     assert got[base + dt.timedelta(hours=8)] == (1, 10, 1)
+
+
+def test_sessions_emitted_when_closed(spark, scratch):
+    import datetime as dt
+
+    from quarry.streaming.jobs import maintain_sessions
+
+    # Made-up log lines written as files that arrive one after another.
+    def line(t: dt.datetime, host: str) -> str:
+        stamp = t.strftime("%d/%b/%Y:%H:%M:%S")
+        return f'{host} - - [{stamp} +0000] "GET /a HTTP/1.1" 200 10 "-" "agent"'
+
+    base = dt.datetime(2021, 3, 1, 0, 0, 0)
+    batches = [
+        [line(base, "h1"), line(base + dt.timedelta(minutes=10), "h1"), line(base, "h2")],
+        [line(base + dt.timedelta(hours=2), "h1")],
+        [line(base + dt.timedelta(hours=10), "h1")],
+    ]
+    source = os.path.join(scratch, "arriving")
+    os.makedirs(source)
+    for i, batch in enumerate(batches):
+        spark.createDataFrame([(v,) for v in batch], "value string").write.parquet(os.path.join(source, f"b{i}"))
+    got = {tuple(r) for r in maintain_sessions(spark, source + "/*", os.path.join(scratch, "s"),
+                                                files_per_batch=1).collect()}
+    assert got == {("h1", base, base + dt.timedelta(minutes=10), 2), ("h2", base, base, 1),
+                   ("h1", base + dt.timedelta(hours=2), base + dt.timedelta(hours=2), 1)}
