@@ -88,3 +88,16 @@ def test_unseen_top_n_is_exact(spark):
         scored = sorted(((-sum(a * b for a, b in zip(uf, f)), i) for i, f in items.items() if (u, i) not in seen))
         want |= {(u, i) for _, i in scored[:3]}
     assert got == want
+
+
+def test_segments_and_recommendations_properties(spark, sf001):
+    segments = models.customer_segments(spark, sf001)
+    rfm = invoices.customer_rfm(spark, sf001)
+    assert segments.count() == rfm.count() == segments.select("CustomerID").distinct().count()
+    assert segments.where((F.col("segment") < 0) | (F.col("segment") >= 4)).count() == 0
+    recs = models.stock_code_recommendations(spark, sf001, n=10)
+    assert recs.groupBy("CustomerID").count().where("count > 10").count() == 0
+    lines = invoices.invoice_lines(spark, sf001)
+    bought = (lines.where(F.col("CustomerID").isNotNull() & ~F.col("InvoiceNo").startswith("C")
+                          & (F.col("Quantity") > 0)).select("CustomerID", "StockCode").distinct())
+    assert recs.join(bought, ["CustomerID", "StockCode"]).count() == 0
