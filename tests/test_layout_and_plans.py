@@ -175,3 +175,13 @@ def test_typed_csv_read_fails_fast(spark, sf001, scratch):
         fh.write('4/5/2000,AA,oops,ABC,"C, ST",DEF,"T, ST",800,805,900,5,910,905,0,300\n')
     with pytest.raises(Exception):
         read_csv(spark, bad, schema, date_format="M/d/y", mode="FAILFAST").collect()
+
+
+def test_weekly_summary_is_one_file(spark, sf001):
+    from quarry.plans import invoices
+    from quarry.session import shared_path
+
+    invoices.weekly_sales_year(spark, sf001)
+    folder = shared_path(spark, "weekly_sales_year", f"{sf001}|{invoices.REPORT_YEAR}")
+    local = folder.split("file:", 1)[-1]
+    assert len([f for f in os.listdir(local) if f.endswith(".parquet")]) == 1
