@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
+_STAGED: dict[int, str] = {}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: str | int = "*", shuffle_partitions: int = 8,
@@ -95,10 +97,32 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint, but computes ``df``
     only once (a checkpoint of an uncached DataFrame computes it twice), and
-    a lost executor re-reads the written files instead of recomputing.
+    a lost executor re-reads the written files instead of recomputing. Shuffle
+    files of the write are deleted as soon as it is done.
     """
     spark = df.sparkSession
     app = spark.sparkContext.applicationId.replace("/", "_")
     path = f"{shared_root(spark)}/quarry/stage/{app}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+    staged = spark.read.schema(df.schema).parquet(path)
+    staged._staged_path = path
+    _STAGED[id(staged)] = path
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Delete the folder that ``stage`` wrote for this DataFrame.
+
+    Call it once nothing lazy reads the DataFrame any more. Other DataFrames
+    are left alone: only folders this process made through ``stage`` go.
+    """
+    path = getattr(staged, "_staged_path", None)
+    if path is None or _STAGED.pop(id(staged), None) != path:
+        return
+    target = staged.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(staged.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
