@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,7 +28,7 @@ from quarry.session import stage
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 SCHEMA = "part int, chunk int, doc_ids array<long>, n_tokens array<long>, planes array<binary>"
 
 
@@ -66,14 +67,16 @@ class Encoder:
     def __call__(self, text: str) -> bytes:
         """The text's ids, the end id included, as little-endian 32-bit integers."""
         pieces = self.pieces(text) if text else []
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            new = list(dict.fromkeys(p for p, ids in zip(pieces, found) if ids is None))
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            fresh = {p: array("I", e.ids).tobytes() for p, e in zip(new, encoded)}
+            found = [fresh[p] if ids is None else ids for p, ids in zip(pieces, found)]
+            if len(self.known) + len(fresh) > CACHED_WORDS:
                 self.known.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([self.known[p] for p in pieces]) + self.end
+            self.known |= fresh
+        return b"".join(found) + self.end
 
 
 _encoders: dict[tuple, Encoder] = {}
