@@ -79,12 +79,18 @@ def _alike_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
         links = []
         for left, right in zip(batch.column(0), batch.column(1)):
             rows = left.as_py() + right.as_py()
-            sets = [set(np.frombuffer(r["shingles"], np.uint32).tolist()) for r in rows]
-            cut = len(left) if len(right) else 0
-
-            def alike(i: int, others: np.ndarray, sets=sets, cut=cut) -> np.ndarray:
-                return np.array([(not cut or (i < cut) != (j < cut)) and len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j])
-                                 for j in others.tolist()], bool)
+            own = [np.unique(np.frombuffer(r["shingles"], np.uint32)) for r in rows]
+            sizes = np.array([len(x) for x in own])
+            starts = np.cumsum(sizes) - sizes
+            names, flat = np.unique(np.concatenate(own), return_inverse=True)
+            half = np.arange(len(rows)) < len(left)
+
+            def alike(i: int, others: np.ndarray) -> np.ndarray:
+                marked = np.zeros(len(names), bool)
+                marked[flat[starts[i]:starts[i] + sizes[i]]] = True
+                common = np.add.reduceat(marked[flat], starts, dtype=np.int64)[others]
+                enough = common >= similarity * (sizes[others] + sizes[i] - common)
+                return enough & (half[others] != half[i]) if len(right) else enough
 
             links += [(rows[i]["content"], rows[j]["content"]) for i, j in spanning_links(len(rows), alike)]
         a, b = np.array(links, np.int64).reshape(-1, 2).T
