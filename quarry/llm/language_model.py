@@ -4,12 +4,14 @@ The model is a table of word-pair counts and one of word counts. A word after
 its predecessor scores the share of the predecessor's occurrences that it
 follows; if the pair is too rare to be in the table, it scores 0.4 times the
 word's share of all words ("stupid backoff"). Documents are exploded into pairs,
-which are joined to the tables by hash and summed per document.
+which are joined to the tables by hash and summed per document. The hashes are
+worked through in several passes, so that temporary files stay small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import mixed, slices, word_hashes
-from quarry.session import stage
+from quarry.session import discard, stage
 
 BACKOFF = 0.4
 PAIRS = "doc_id long, pair long, previous long, word long, times int"
 
 
-def _pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct word pairs of each text; a first word has ``previous`` 0."""
+def _pair_batches(batches: Iterator[pa.RecordBatch], part: int = 0, parts: int = 1) -> Iterator[pa.RecordBatch]:
+    """Distinct word pairs of each text, those of one part of all hashes. A
+    first word has ``previous`` 0."""
     for batch in slices(batches, 1):
         words, _, _, first = word_hashes(batch.column(1))
         if not len(words):
@@ -33,6 +36,10 @@ def _pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         previous = np.append(np.uint64(0), words[:-1])
         previous[first[:-1][first[:-1] < first[1:]]] = 0
         pair = mixed(previous * np.uint64(3) + words)
+        chosen = np.flatnonzero(pair % np.uint64(parts) == part)
+        if not len(chosen):
+            continue
+        doc, pair, previous, words = (x[chosen] for x in (doc, pair, previous, words))
         order = np.lexsort((pair, doc))
         new = np.append(True, (pair[order][1:] != pair[order][:-1]) | (doc[order][1:] != doc[order][:-1]))
         at, times = order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
@@ -40,7 +47,7 @@ def _pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                pa.array(times.astype(np.int32))], [f.split()[0] for f in PAIRS.split(", ")])
 
 
-def backoff_scores(docs: DataFrame, min_pair_count: int = 2) -> DataFrame:
+def backoff_scores(docs: DataFrame, min_pair_count: int = 2, passes: int = 2) -> DataFrame:
     """Score every document of ``docs`` (``doc_id``, ``text``).
 
     Counts come from all of ``docs``; pairs seen fewer than ``min_pair_count``
@@ -49,17 +56,22 @@ def backoff_scores(docs: DataFrame, min_pair_count: int = 2) -> DataFrame:
     for null texts and those without words. Rows with an equal ``doc_id``
     should be made distinct before; other columns are ignored.
     """
-    pairs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(_pair_batches, PAIRS)
-    words = stage(pairs.groupBy("word").agg(F.sum("times").alias("count")), "word-counts")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    words = stage(texts.mapInArrow(_pair_batches, PAIRS).groupBy("word").agg(F.sum("times").alias("count")), "word-counts")
     total = words.agg(F.sum("count")).first()[0] or 0
-    frequent = (pairs.where("previous <> 0").groupBy("pair").agg(F.sum("times").alias("pair_count"))
-                .where(F.col("pair_count") >= min_pair_count))
-    known = F.col("pair_count").isNotNull()
-    looked_up = pairs.join(stage(frequent, "pair-counts"), "pair", "left").select(
-        "doc_id", "times", F.when(known, F.col("previous")).otherwise(F.col("word")).alias("word"), F.log("pair_count").alias("share"))
-    own = F.when(F.col("share").isNotNull(), F.col("share") - F.log("count")).otherwise(F.log(F.col("count") * (BACKOFF / max(total, 1))))
-    scores = looked_up.join(words, "word").groupBy("doc_id").agg(
-        F.sum("times").alias("n_words"), (F.sum(own * F.col("times")) / F.sum("times")).alias("score"))
+    known = (F.col("pair_count") >= min_pair_count) & (F.col("previous") != 0)
+    sums = []
+    for part in range(passes):
+        pairs = texts.mapInArrow(partial(_pair_batches, part=part, parts=passes), PAIRS)
+        counts = pairs.groupBy("pair").agg(F.sum("times").alias("pair_count"), F.first("previous").alias("previous"), F.first("word").alias("own"))
+        score = F.when(F.col("known"), F.log(F.col("pair_count") / F.col("count"))).otherwise(F.log(F.col("count") * (BACKOFF / max(total, 1))))
+        table = stage(counts.select("pair", "pair_count", known.alias("known"), F.when(known, F.col("previous")).otherwise(F.col("own")).alias("word"))
+                      .join(words, "word").select("pair", score.cast("float").alias("score")), "pair-scores")
+        sums.append(stage(pairs.select("doc_id", "pair", "times").join(table, "pair").groupBy("doc_id")
+                          .agg(F.sum("times").alias("n_words"), F.sum(F.col("times") * F.col("score")).alias("sum")), "document-scores"))
+        discard(table)
+    scores = reduce(DataFrame.union, sums).groupBy("doc_id").agg(
+        F.sum("n_words").alias("n_words"), (F.sum("sum") / F.sum("n_words")).alias("score"))
     return docs.select("doc_id").join(scores, "doc_id", "left").select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
 
 

@@ -3,8 +3,9 @@
 Every word shingle is hashed once. The top bits of the hash choose one of 256
 bins, which keeps its smallest hash. An empty bin borrows from a filled one,
 found by a fixed series of random probes of its own, so two texts that share
-their filled bins also borrow alike. Of each bin only the four lowest bits are
-stored, as one hexadecimal digit. Two unlike bins agree in one digit out of 16,
+their filled bins also borrow alike. Of each bin only four bits are stored,
+as one hexadecimal digit; they are hashed with the bin's number, so that a value
+borrowed twice gives unrelated digits. Two unlike bins agree in one digit out of 16,
 for which the estimated likeness is corrected.
 """
 
@@ -49,8 +50,8 @@ def fingerprint(text: Column, shingle_words: int = 5) -> Column:
 
     def digit(bins: Column, filled: Column) -> Callable[[Column], Column]:
         onward = lambda b: F.get(F.filter(filled, lambda x: F.shiftright(x, 56) >= probe(b, PROBES) - BINS // 2), 0)
-        return lambda b: F.get(digits, F.coalesce(F.get(bins, b), *(F.get(bins, probe(b, t)) for t in range(PROBES)),
-                                                  onward(b), F.get(filled, 0)).bitwiseAND(F.lit(15)).cast("int"))
+        return lambda b: F.get(digits, F.xxhash64(F.coalesce(F.get(bins, b), *(F.get(bins, probe(b, t)) for t in range(PROBES)),
+                                                  onward(b), F.get(filled, 0)), b).bitwiseAND(F.lit(15)).cast("int"))
 
     packed = computed_once(smallest(shingle_hashes(F.coalesce(text, F.lit("")), shingle_words)),
                    lambda bins: computed_once(F.filter(bins, lambda x: x.isNotNull()), lambda filled: F.array_join(

@@ -30,6 +30,8 @@ BEGINNINGS = (4, 6)
 BLOCK = 64
 SHARPNESS = 4
 PRIOR_VOTES = 0.1
+# Chi-squared value that chance exceeds once in a thousand.
+SIGNIFICANT = 10.83
 
 
 def terms(text: str) -> Counter:
@@ -57,10 +59,11 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     size = {r["toxic"]: r["count"] for r in n}
     yes, no = size.get(1, 0), size.get(0, 0)
     a, b = F.col("a"), F.col("b")
-    strength = (a * (no - b) - b * (yes - a)) ** 2 / ((a + b) * (yes + no - a - b + 1))
+    strength = ((a * (no - b) - b * (yes - a)) ** 2 * ((yes + no) / max(1, yes * no))
+                / ((a + b) * F.greatest(F.lit(1.0), yes + no - a - b)))
     found = (examples.select("toxic", "text").mapInArrow(_term_batches, "toxic int, term string")
              .groupBy("term").agg(F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b"))
-             .where("a + b >= 5").orderBy(strength.desc(), "term").limit(limit))
+             .where((a + b >= 5) & (strength >= SIGNIFICANT)).orderBy(strength.desc(), "term").limit(limit))
     return [r["term"] for r in found.select("term").collect()]
 
 
@@ -99,7 +102,7 @@ class ExampleIndex:
         order = np.lexsort((-vectors.max(axis=1), vectors.argmax(axis=1))) if vectors.size else np.arange(len(vectors))
         self.order = order
         self.blocks = [vectors[order[i:i + block]] for i in range(0, len(order), block)]
-        self.largest = np.array([b.max(axis=0) for b in self.blocks], np.float32).reshape(-1, vectors.shape[1])
+        self.largest = np.array([b.max(axis=0) for b in self.blocks], np.float32).reshape(len(self.blocks), vectors.shape[1])
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and numbers of the ``k`` nearest examples of each query,
