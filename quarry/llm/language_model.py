@@ -22,32 +22,38 @@ from quarry.llm.words import mixed, slices, word_hashes
 from quarry.session import discard, stage
 
 BACKOFF = 0.4
-PAIRS = "doc_id long, pair long, previous long, word long, times int"
+# What texts are counted by, and the columns of each count.
+COUNTS = {
+    "word": "word long, times int",
+    "pair": "pair long, previous long, word long, times int",
+    "document": "doc_id long, pair long, times int",
+}
 
 
-def _pair_batches(batches: Iterator[pa.RecordBatch], part: int = 0, parts: int = 1) -> Iterator[pa.RecordBatch]:
-    """Distinct word pairs of each text, those of one part of all hashes. A
-    first word has ``previous`` 0."""
+def _count_batches(batches: Iterator[pa.RecordBatch], by: str, part: int = 0, parts: int = 1) -> Iterator[pa.RecordBatch]:
+    """Count words, or the word pairs of one part of all hashes, over a few
+    texts or for each document. A first word has ``previous`` 0."""
+    names = [field.split()[0] for field in COUNTS[by].split(", ")]
     for batch in slices(batches, 1):
         words, _, _, first = word_hashes(batch.column(1))
-        if not len(words):
-            continue
-        doc = np.repeat(np.arange(len(batch)), np.diff(first))
-        previous = np.append(np.uint64(0), words[:-1])
+        previous = np.append(np.uint64(0), words)[:-1]
         previous[first[:-1][first[:-1] < first[1:]]] = 0
         pair = mixed(previous * np.uint64(3) + words)
-        chosen = np.flatnonzero(pair % np.uint64(parts) == part)
-        if not len(chosen):
+        chosen = slice(None) if by == "word" else np.flatnonzero(pair % np.uint64(parts) == part)
+        found = {"word": words[chosen], "previous": previous[chosen], "pair": pair[chosen]}
+        key = found["word" if by == "word" else "pair"]
+        if not len(key):
             continue
-        doc, pair, previous, words = (x[chosen] for x in (doc, pair, previous, words))
-        order = np.lexsort((pair, doc))
-        new = np.append(True, (pair[order][1:] != pair[order][:-1]) | (doc[order][1:] != doc[order][:-1]))
-        at, times = order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
-        yield pa.record_batch([batch.column(0).take(pa.array(doc[at])), *(pa.array(x[at].view(np.int64)) for x in (pair, previous, words)),
-                               pa.array(times.astype(np.int32))], [f.split()[0] for f in PAIRS.split(", ")])
+        doc = np.repeat(np.arange(len(batch)), np.diff(first))[chosen] if by == "document" else np.zeros(len(key), int)
+        order = np.lexsort((key, doc)) if by == "document" else np.argsort(key)
+        key, doc = key[order], doc[order]
+        new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])))
+        columns = {name: pa.array(values[order[new]].view(np.int64)) for name, values in found.items() if name in names}
+        columns["doc_id"], columns["times"] = batch.column(0).take(pa.array(doc[new])), pa.array(np.diff(np.append(new, len(key))).astype(np.int32))
+        yield pa.record_batch([columns[name] for name in names], names)
 
 
-def backoff_scores(docs: DataFrame, min_pair_count: int = 2, passes: int = 2) -> DataFrame:
+def backoff_scores(docs: DataFrame, min_pair_count: int = 2, passes: int = 3) -> DataFrame:
     """Score every document of ``docs`` (``doc_id``, ``text``).
 
     Counts come from all of ``docs``; pairs seen fewer than ``min_pair_count``
@@ -57,17 +63,20 @@ def backoff_scores(docs: DataFrame, min_pair_count: int = 2, passes: int = 2) ->
     should be made distinct before; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    words = stage(texts.mapInArrow(_pair_batches, PAIRS).groupBy("word").agg(F.sum("times").alias("count")), "word-counts")
+
+    def counted(by: str, part: int = 0) -> DataFrame:
+        return texts.mapInArrow(partial(_count_batches, by=by, part=part, parts=passes), COUNTS[by])
+
+    words = stage(counted("word").groupBy("word").agg(F.sum("times").alias("count")), "word-counts")
     total = words.agg(F.sum("count")).first()[0] or 0
     known = (F.col("pair_count") >= min_pair_count) & (F.col("previous") != 0)
     sums = []
     for part in range(passes):
-        pairs = texts.mapInArrow(partial(_pair_batches, part=part, parts=passes), PAIRS)
-        counts = pairs.groupBy("pair").agg(F.sum("times").alias("pair_count"), F.first("previous").alias("previous"), F.first("word").alias("own"))
+        counts = counted("pair", part).groupBy("pair").agg(F.sum("times").alias("pair_count"), F.first("previous").alias("previous"), F.first("word").alias("own"))
         score = F.when(F.col("known"), F.log(F.col("pair_count") / F.col("count"))).otherwise(F.log(F.col("count") * (BACKOFF / max(total, 1))))
         table = stage(counts.select("pair", "pair_count", known.alias("known"), F.when(known, F.col("previous")).otherwise(F.col("own")).alias("word"))
                       .join(words, "word").select("pair", score.cast("float").alias("score")), "pair-scores")
-        sums.append(stage(pairs.select("doc_id", "pair", "times").join(table, "pair").groupBy("doc_id")
+        sums.append(stage(counted("document", part).join(table, "pair").groupBy("doc_id")
                           .agg(F.sum("times").alias("n_words"), F.sum(F.col("times") * F.col("score")).alias("sum")), "document-scores"))
         discard(table)
     scores = reduce(DataFrame.union, sums).groupBy("doc_id").agg(
