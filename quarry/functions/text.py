@@ -8,9 +8,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Gender rules, tried in order on the lower-cased text, unanchored unless the
-# pattern says so. 'female' matches both lists, so order matters.
-FEMALE_PATTERN = r"^f$|f.m|w.m"
-MALE_PATTERN = r"m$|ma|m.l"
+# pattern says so; a dot is any character, line breaks included. 'female' matches both lists, so order matters.
+FEMALE_PATTERN = r"(?s)^f\z|f.m|w.m"
+MALE_PATTERN = r"(?s)m\z|ma|m.l"
 GENDER_RULES = (("Female", FEMALE_PATTERN), ("Male", MALE_PATTERN))
 GENDER_DEFAULT = "Unknown"
 

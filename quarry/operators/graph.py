@@ -77,7 +77,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     evenly over all nodes. Ranks are positive and sum to 1.
 
     Power iteration until the total absolute change of a round is below
-    ``tolerance``. Returns ``node, rank``.
+    ``tolerance``; an error if ``max_rounds`` rounds don't get there. Returns
+    ``node, rank``.
     """
     links = edges.select("src", "dst").distinct()
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
@@ -105,4 +106,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         ranks, sink_mass = new, row["sink"]
         if row["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {row['delta']} after {max_rounds} rounds")
     return ranks.select("node", "rank")

@@ -11,18 +11,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is copied to every task. A broadcast side is
-# held in memory by every executor, so it needs a bound that does not grow
-# with the data.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side, in bytes, that may be copied to every task. Every executor holds
+# it in memory, so it needs a bound that does not grow with the data.
+DEFAULT_BROADCAST_BYTES = 1 << 30
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so checking a huge side stops early.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+def planned_bytes(df: DataFrame) -> int:
+    """The planner's upper estimate of the size of ``df``; runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str,
@@ -38,22 +34,13 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str,
 
 
 def broadcast_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str,
-                   how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Copy ``right`` to every task when its row count is within ``max_rows``;
-    the left side stays where it is. A larger right side falls back to a
-    shuffle join."""
-    if fits_broadcast(right, max_rows):
-        return left.join(F.broadcast(right), on, how)
-    return shuffle_join(left, right, on, how)
-
-
-def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str,
-                how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a lookup table: broadcast when the lookup is within
-    ``max_rows``, else leave the strategy (and skew handling) to the planner."""
-    if fits_broadcast(right, max_rows):
-        return left.join(F.broadcast(right), on, how)
-    return left.join(right, on, how)
+                   how: str = "inner", max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Copy ``right`` to every task; the left side stays where it is. A right
+    side planned at more than ``max_bytes`` is an error: use ``shuffle_join``."""
+    size = planned_bytes(right)
+    if size > max_bytes:
+        raise ValueError(f"the right side has up to {size} bytes, more than the {max_bytes} that may be broadcast")
+    return left.join(F.broadcast(right), on, how)
 
 
 def bucketed_join(spark: SparkSession, left_table: str, right_table: str,
@@ -68,17 +55,17 @@ def bucketed_join(spark: SparkSession, left_table: str, right_table: str,
 
 def enrich(left: DataFrame, right: DataFrame, on: str,
            fallbacks: Mapping[str, str] | None = None,
-           renames: Mapping[str, str] | None = None,
-           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           renames: Mapping[str, str] | None = None) -> DataFrame:
     """Left join ``right`` onto ``left``, keeping every left row.
 
     ``renames`` gives right columns a new name (to avoid clashes);
     ``fallbacks`` maps a right column to the left column used when the right
-    value is null or the row is unmatched.
+    value is null or the row is unmatched. The planner copies ``right`` to
+    every task if its size allows, and splits skewed keys otherwise.
     """
     renames = dict(renames or {})
     rhs = right.select(*[F.col(c).alias(renames.get(c, c)) for c in right.columns])
-    joined = lookup_join(left, rhs, on, "left", max_rows)
+    joined = left.join(rhs, on, "left")
     for col, fallback in (fallbacks or {}).items():
         joined = joined.withColumn(col, F.coalesce(F.col(col), F.col(fallback)))
     return joined

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import INVOICE_DATE_FORMAT, INVOICE_DATE_LOOSE_FORMAT, day_month_year, iso_week, month_start, parse_wall_clock
 from quarry.functions.money import line_amount, rounded
 from quarry.operators.aggregates import rollup_levels, summarize, top_n, top_n_per_group
-from quarry.operators.joins import lookup_join
 from quarry.operators.windows import previous_value, running_total
 from quarry.session import shared_path, stage
 from quarry.sinks.files import write_compact
@@ -400,7 +399,7 @@ def basket_pair_support(baskets: DataFrame, min_support: float, hot_items: int =
     kept = baskets.join(frequent, "item", "left_semi")
     hot = (kept.groupBy("basket").agg(F.count(F.lit(1)).alias("_size"))
            .where(F.col("_size") > hot_items).select("basket", F.lit(True).alias("_hot")))
-    kept = stage(lookup_join(kept, hot, "basket", "left"), "kept")
+    kept = stage(kept.join(hot, "basket", "left"), "kept")
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     left = kept.select("basket", F.col("item").alias("code_a"),
                        F.when(is_hot, F.pmod(F.xxhash64("item"), F.lit(salts))).otherwise(F.lit(0)).alias("_salt"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import enrich, lookup_join
+from quarry.operators.joins import enrich
 from quarry.sources.files import load_table
 
 ORDERS = "order_lines"
@@ -45,7 +45,7 @@ FROM order_lines o LEFT JOIN products p ON o.prod_id = p.prod_id
 def orders_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with no matching product, and why."""
     orders, products = _inputs(spark, data_dir)
-    unmatched = lookup_join(orders.select("order_id", "prod_id"), products.select("prod_id"), "prod_id", "left_anti")
+    unmatched = orders.select("order_id", "prod_id").join(products.select("prod_id"), "prod_id", "left_anti")
     reason = F.when(F.col("prod_id").isNull(), "null_product").otherwise("unknown_product")
     return unmatched.select("order_id", "prod_id", reason.alias("reason"))
 
@@ -74,7 +74,7 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     per_product = (orders.where(F.col("prod_id").isNotNull()).groupBy("prod_id")
                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("qty").alias("units"),
                         F.sum(F.col("unit_price") * F.col("qty")).alias("revenue")))
-    joined = lookup_join(per_product, products.select("prod_id", "list_price"), "prod_id")
+    joined = per_product.join(products.select("prod_id", "list_price"), "prod_id")
     return joined.select("prod_id", "orders", "units", "revenue",
                          (F.col("list_price") * F.col("units")).alias("list_revenue"))
 
@@ -91,7 +91,7 @@ def product_stock_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, products = _inputs(spark, data_dir)
     ordered = (orders.where(F.col("prod_id").isNotNull() & (F.col("qty") > 0)).groupBy("prod_id")
                .agg(F.sum("qty").alias("ordered")))
-    joined = lookup_join(ordered, products.select("prod_id", F.col("qty").alias("stock")), "prod_id")
+    joined = ordered.join(products.select("prod_id", F.col("qty").alias("stock")), "prod_id")
     return (joined.where(F.col("ordered") > F.col("stock"))
             .select("prod_id", "ordered", "stock", (F.col("ordered") - F.col("stock")).alias("shortfall")))
 

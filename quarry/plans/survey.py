@@ -95,7 +95,7 @@ def survey_gender_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = [f.name for f in spark.catalog.listFunctions() if f.name == name]
     log.info("function %s registered: %s", name, bool(listed))
     survey = load_table(spark, data_dir, SURVEY)
-    return (survey.withColumn("Gender", F.expr(f"{name}(Gender) AS formattedGender"))
+    return (survey.withColumn("Gender", F.expr(f"{name}(Gender) AS label"))
             .select("response_id", "Gender"))
 
 

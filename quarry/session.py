@@ -32,6 +32,7 @@ def local_session(cores: str | int = "*", shuffle_partitions: int = 8,
             .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
             .config("spark.sql.adaptive.enabled", "true")
+            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions))
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .getOrCreate())

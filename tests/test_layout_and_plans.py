@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.text import normalize_gender
 from quarry.operators.joins import broadcast_join, bucketed_join, shuffle_join
 from quarry.plans import flights as fl
 from quarry.plans import flight_feed as ff
@@ -35,10 +36,25 @@ def test_broadcast_join_plan(spark, sf001):
     assert materialize(joined) == left.count()
 
 
-def test_broadcast_falls_back_beyond_bound(spark, sf001):
+def test_broadcast_beyond_bound_is_an_error(spark, sf001):
     _, left, right = halves(spark, sf001)
-    plan = plan_of(broadcast_join(left, right, "id", max_rows=10))
-    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    with pytest.raises(ValueError, match="bytes"):
+        broadcast_join(left, right, "id", max_bytes=10)
+
+
+def test_feed_fields_of_any_length(spark):
+    # Made-up lines: a long quoted city, closed and left open, a quoted empty number, a carriage return at the end.
+    line = '1/2/2000,AA,1,AAA,"{}",BBB,"B, ST",900,901,1000,5,1010,1005,0,{}'
+    long = "x" * 200_000
+    lines = {line.format(long, 300): "ok", f'1/2/2000,AA,1,AAA,A,BBB,"{long},9,9,9': "field_count", line.format("A", '""'): "ok",
+             line.format("A", "300\r"): "bad_integer"}
+    judged = ff.judged(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert {r.value: r.reason for r in judged.select("value", "reason").collect()} == lines
+
+
+def test_gender_rules_see_whole_text(spark):
+    table = spark.createDataFrame([("F\nM",), ("f\n",), ("m\n",), ("f",), ("m",)], "g string")
+    assert [r[0] for r in table.select(normalize_gender(table["g"])).collect()] == ["Female", "Unknown", "Unknown", "Female", "Male"]
 
 
 def test_shuffle_join_plan(spark, sf001):
