@@ -11,7 +11,7 @@ run of repeated paragraphs is removed if it is long enough to be a passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.llm.blocks import paired_blocks, spanning_links
 from quarry.llm.components import components
 from quarry.llm.words import mixed, sequence_hashes, slices, word_hashes
-from quarry.session import stage
+from quarry.session import discard, stage
 
 SHINGLE_WORDS = 5
 AROUND = 6
@@ -62,13 +62,13 @@ def _paragraph_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                               [f.split()[0] for f in PARAGRAPHS.split(", ")])
 
 
-def _band_batches(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
-    """A row for each band: the smallest value of its own hash of the shingles."""
+def _band_batches(batches: Iterator[pa.RecordBatch], band: int) -> Iterator[pa.RecordBatch]:
+    """Each paragraph under the smallest value of the band's hash of its shingles."""
     for batch in batches:
         column = batch.column(1)
         offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
         shingles = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view(np.uint32).astype(np.uint64)
-        for band in range(bands):
+        if len(shingles):
             smallest = np.minimum.reduceat(mixed(shingles + np.uint64((band + 1) << 32)), (offsets[:-1] - offsets[0]) // 4)
             yield pa.record_batch([pa.array(smallest.view(np.int64)), batch.column(0), column], ["band", "content", "shingles"])
 
@@ -109,14 +109,18 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, bands: int = 2,
     paragraphs. Null and empty texts have none; rows with an equal ``doc_id`` should be
     made distinct before; other columns are ignored.
     """
-    paragraphs = stage(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(_paragraph_batches, PARAGRAPHS),
-                       "paragraphs")
-    contents = paragraphs.groupBy("content").agg(F.first("shingles").alias("shingles"))
-    banded = contents.mapInArrow(partial(_band_batches, bands=bands), "band long, content long, shingles binary")
-    links = paired_blocks(banded, "band", F.col("content")).mapInArrow(partial(_alike_batches, similarity=similarity), "a long, b long")
-    clusters = components(links).toDF("content", "cluster")
+    paragraphs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(_paragraph_batches, PARAGRAPHS)
+    contents = stage(paragraphs.groupBy("content").agg(F.first("shingles").alias("shingles")), "paragraph-contents")
+    links = []
+    for band in range(bands):
+        banded = contents.mapInArrow(partial(_band_batches, band=band), "band long, content long, shingles binary")
+        links.append(stage(paired_blocks(banded, "band", F.col("content"))
+                           .mapInArrow(partial(_alike_batches, similarity=similarity), "a long, b long"), "paragraph-links"))
+    clusters = components(reduce(DataFrame.union, links)).toDF("content", "cluster")
+    discard(contents)
+    paragraphs = stage(paragraphs.drop("shingles"), "paragraphs")
     place = F.struct("doc_id", "first_word")
-    members = paragraphs.drop("shingles").join(clusters, "content", "left").withColumn("cluster", F.coalesce("cluster", "content"))
+    members = paragraphs.join(clusters, "content", "left").withColumn("cluster", F.coalesce("cluster", "content"))
     firsts = members.groupBy("cluster").agg(F.min(place).alias("original"), F.max("doc_id").alias("last")).where("last > original.doc_id")
     in_order = Window.partitionBy("doc_id").orderBy("first_word")
     kept = (F.col("original") == place).alias("kept")
