@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.clock import clock_delay, clock_minutes, valid_clock
@@ -332,3 +332,67 @@ SELECT ORIGIN, FL_DATE, count(*) AS departures, CAST(count_if(CANCELLED = 1) AS
        count_if(CANCELLED = 1) / count(*) AS cancel_rate
 FROM flights GROUP BY 1, 2 HAVING count(*) >= 10 AND count_if(CANCELLED = 1) / count(*) >= 0.2
 """
+
+
+def flight_connections(spark: SparkSession, data_dir: str, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """How many onward flights each arriving flight could connect to: those that
+    leave its airport ``shortest`` to ``longest`` minutes later for anywhere
+    but where it came from.
+
+    Departures are counted per minute first, so no arrival meets single
+    flights: the count is all departures of the span less those going back.
+    """
+    def minutes(hhmm: str):
+        return F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100
+
+    taken = flights(spark, data_dir).where("CANCELLED = 0 and CRS_DEP_TIME is not null and CRS_ARR_TIME is not null")
+    day = F.unix_date("FL_DATE").cast("bigint") * 1440
+    next_day = F.when(minutes("CRS_ARR_TIME") < minutes("CRS_DEP_TIME"), 1440).otherwise(0)
+    taken = taken.select("id", "ORIGIN", "DEST", (day + minutes("CRS_DEP_TIME")).alias("leaves"),
+                         (day + minutes("CRS_ARR_TIME") + next_day).alias("arrives"))
+    departures = taken.select(F.col("ORIGIN").alias("airport"), F.col("DEST").alias("other"),
+                              F.col("leaves").alias("minute"), F.lit(1).alias("n"))
+    arrivals = taken.select(F.col("DEST").alias("airport"), F.col("ORIGIN").alias("other"),
+                            F.col("arrives").alias("minute"), F.lit(0).alias("n"))
+    per_route = departures.unionByName(arrivals).groupBy("airport", "other", "minute").agg(F.sum("n").alias("n"))
+    per_airport = per_route.groupBy("airport", "minute").agg(F.sum("n").alias("n"))
+
+    def following(*keys: str):
+        span = Window.partitionBy(*keys).orderBy("minute").rangeBetween(shortest, longest)
+        return F.coalesce(F.sum("n").over(span), F.lit(0))
+
+    onward = (per_route.withColumn("back", following("airport", "other"))
+              .join(per_airport.withColumn("all", following("airport")), ["airport", "minute"])
+              .select(F.col("airport").alias("DEST"), F.col("other").alias("ORIGIN"), F.col("minute").alias("arrives"),
+                      (F.col("all") - F.col("back")).alias("onward_flights")))
+    return (taken.join(onward, ["DEST", "ORIGIN", "arrives"])
+            .select("id", "DEST", F.timestamp_seconds(F.col("arrives") * 60).alias("arrival"), "onward_flights"))
+
+
+FLIGHT_CONNECTIONS_SQL = """
+WITH m AS (SELECT id, ORIGIN, DEST, FL_DATE, CRS_DEP_TIME // 100 * 60 + CRS_DEP_TIME % 100 AS d,
+    CRS_ARR_TIME // 100 * 60 + CRS_ARR_TIME % 100 AS a
+  FROM flights WHERE CANCELLED = 0 AND CRS_DEP_TIME IS NOT NULL AND CRS_ARR_TIME IS NOT NULL),
+t AS (SELECT id, ORIGIN, DEST, FL_DATE + to_minutes(d) AS leaves,
+    FL_DATE + to_minutes(a + CASE WHEN a < d THEN 1440 ELSE 0 END) AS arrives FROM m)
+SELECT x.id, x.DEST, x.arrives, count(y.id) AS onward_flights
+FROM t x LEFT JOIN t y ON y.ORIGIN = x.DEST AND y.DEST <> x.ORIGIN
+  AND y.leaves BETWEEN x.arrives + INTERVAL 45 MINUTE AND x.arrives + INTERVAL 180 MINUTE
+GROUP BY 1, 2, 3
+"""
+
+
+def json_field_report(spark: SparkSession, path: str) -> DataFrame:
+    """Fields found in JSON Lines whose schema nobody declared, with the type
+    that all their values share and the number of records that hold them."""
+    found = read_json(spark, path)
+    if not found.columns:
+        return spark.createDataFrame([], "field STRING, type STRING, records BIGINT")
+    fields = [F.struct(F.lit(f.name).alias("field"), F.lit(f.dataType.simpleString().upper()).alias("type"),
+                       F.count(F.col(f"`{f.name}`")).alias("records")) for f in found.schema.fields]
+    return found.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
+
+
+FLIGHT_JSON_FIELD_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS field, '{'BIGINT' if kind == 'INT' or kind == 'BIGINT' else 'STRING'}' AS type, count({c}) AS records "
+    f"FROM flights HAVING count({c}) > 0" for c, kind in (pair.split(" ") for pair in FLIGHT_DDL.split(", ")))

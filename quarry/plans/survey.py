@@ -5,9 +5,10 @@ Input: ``survey_responses``, one row per submitted questionnaire.
 
 from __future__ import annotations
 
+import csv
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import FEMALE_PATTERN, MALE_PATTERN, normalize_gender, register_recode_function
@@ -189,3 +190,87 @@ SURVEY_DOUBLE_SUBMISSIONS_SQL = f"""
 SELECT min(response_id) AS response_id, count(*) AS copies
 FROM survey_responses GROUP BY {_SURVEY_OTHER_COLUMNS}
 """
+
+
+# Types a text column may turn out to hold, the narrowest first.
+COLUMN_TYPES = ("BIGINT", "TIMESTAMP_NTZ")
+
+
+def typed_from_text(rows: DataFrame, share: float = 0.95) -> DataFrame:
+    """Text columns cast to the types that their values show.
+
+    A column takes the first of ``COLUMN_TYPES`` that at least ``share`` of its
+    non-null values read as; the few others become null. Columns without such a
+    type, or without values, stay text. All rows are looked at, in one pass.
+    """
+    quoted = {name: F.col(f"`{name}`") for name in rows.columns}
+    counts = [F.array(F.count(c), *(F.count(c.try_cast(t)) for t in COLUMN_TYPES)).alias(name)
+              for name, c in quoted.items()]
+    found = rows.agg(*counts).first()
+    casts = []
+    for (name, c), (values, *readable) in zip(quoted.items(), found):
+        fits = [t for t, n in zip(COLUMN_TYPES, readable) if values and n >= share * values]
+        casts.append(c.try_cast(fits[0]).alias(name) if fits else c)
+    return rows.select(*casts)
+
+
+def read_survey_feed(records: DataFrame, first_question: str = "Timestamp") -> DataFrame:
+    """Survey answers from CSV records, one per row in ``value``.
+
+    The header is the record whose first field is ``first_question``; it may
+    come anywhere and names the columns. Types are found from the data. Empty
+    values give no row, empty and missing fields are null, surplus fields are
+    ignored, and line breaks and white space inside fields are kept.
+    """
+    header = records.where(F.col("value").rlike(f'^"?{first_question}"?(,|\\s*$)')).first()
+    if header is None:
+        raise ValueError(f"no header record that starts with {first_question}")
+    names = next(csv.reader([header.value.rstrip("\r\n")]))
+    schema = ", ".join(f"`{name}` STRING" for name in names)
+    answers = records.where((F.col("value") != "") & (F.col("value") != header.value))
+    return typed_from_text(parse_delimited(answers, schema))
+
+
+def survey_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey's CSV file as a typed table, named by its header."""
+    return read_survey_feed(load_table(spark, data_dir, "survey_feed"))
+
+
+def survey_treatment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey's other questions ranked by how strongly their answers go
+    with having sought treatment (Pearson's chi-square of answers against
+    treatment; strength is its root per respondent)."""
+    questions = [c for c in ANSWER_COLUMNS if c != "treatment"]
+    survey = load_table(spark, data_dir, SURVEY).where(F.col("treatment").isin("Yes", "No"))
+    answers = survey.unpivot("treatment", questions, "question", "answer").where("answer is not null")
+    cells = answers.groupBy("question", "answer").agg(
+        F.count_if(F.col("treatment") == "Yes").alias("yes"), F.count_if(F.col("treatment") == "No").alias("no"))
+    totals = cells.groupBy("question").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
+
+    def deviation(seen: str, total: str):
+        expected = (F.col("yes") + F.col("no")) * F.col(total) / (F.col("all_yes") + F.col("all_no"))
+        return F.when(expected > 0, (F.col(seen) - expected) ** 2 / F.nullif(expected, F.lit(0.0))).otherwise(0.0)
+
+    scores = cells.join(totals, "question").groupBy("question").agg(
+        F.sum(F.col("yes") + F.col("no")).alias("respondents"),
+        F.sum(deviation("yes", "all_yes") + deviation("no", "all_no")).alias("chi_square"))
+    every = spark.range(1).select(F.explode(F.array(*map(F.lit, questions))).alias("question"))
+    out = every.join(scores, "question", "left").fillna({"respondents": 0, "chi_square": 0.0})
+    strength = F.when(F.col("respondents") > 0, F.sqrt(F.col("chi_square") / F.nullif("respondents", F.lit(0)))).otherwise(0.0)
+    # One row per question, so ranking them all together is a small window.
+    by_strength = Window.orderBy(F.col("strength").desc(), "question")
+    return out.withColumn("strength", strength).withColumn("question_rank", F.row_number().over(by_strength))
+
+
+_DUCK_QUESTIONS = ", ".join(c for c in ANSWER_COLUMNS if c != "treatment")
+SURVEY_TREATMENT_DRIVERS_SQL = f"""
+WITH a AS (SELECT question, answer, treatment FROM (SELECT treatment, {_DUCK_QUESTIONS} FROM survey_responses
+           WHERE treatment IN ('Yes', 'No')) UNPIVOT (answer FOR question IN ({_DUCK_QUESTIONS}))),
+c AS (SELECT question, answer, t.treatment, count(*) FILTER (a.treatment = t.treatment) AS o, count(*) AS r
+      FROM a, (VALUES ('Yes'), ('No')) t(treatment) GROUP BY 1, 2, 3),
+e AS (SELECT *, sum(o) OVER (PARTITION BY question) AS n, sum(o) OVER (PARTITION BY question, treatment) AS k FROM c),
+s AS (SELECT question, CAST(any_value(n) AS BIGINT) AS respondents, coalesce(sum((o - r * k / n) ** 2 / nullif(r * k / n, 0)), 0) AS chi
+      FROM e GROUP BY 1)
+SELECT question, respondents, chi, sqrt(chi / respondents) AS strength,
+       CAST(row_number() OVER (ORDER BY sqrt(chi / respondents) DESC, question) AS INTEGER) FROM s
+"""

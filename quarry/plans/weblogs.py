@@ -7,16 +7,20 @@ Each line is matched once (see ``quarry.functions.weblog``).
 from __future__ import annotations
 
 import logging
+import re
+import unicodedata
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.udf import map_column
 from quarry.functions.weblog import (COMBINED_LOG_PATTERN, bytes_or_zero, is_direct, log_time, url_origin,
                                      utc_day, utc_hour, with_log_fields)
 from quarry.operators.aggregates import top_n
 from quarry.operators.windows import sessionize
 from quarry.session import shared_path
-from quarry.sources.files import load_table
+from quarry.sources.files import load_table, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -323,3 +327,80 @@ SELECT {_DUCK_DAY} AS day, count(*) AS requests, CAST(count_if(starts_with(statu
        (count_if(starts_with(status, '4')) + count_if(starts_with(status, '5'))) / count(*) AS error_rate
 FROM {_DUCK_PARSED} WHERE matched AND ts IS NOT NULL GROUP BY 1
 """
+
+
+def page_steps(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, slice_seconds: int = 300) -> DataFrame:
+    """How often one page follows another within a visit, from ``host``, ``ts``
+    and ``page``. A host's requests are ordered by second, then by page.
+
+    Requests are ordered within slices of time, and each slice's last request
+    is joined to the first of the host's next slice. So a host with a large
+    share of all requests is spread over many tasks.
+    """
+    second = F.unix_seconds("ts")
+    seen = requests.select("host", F.floor(second / slice_seconds).alias("slice"),
+                           F.struct(second.alias("s"), "page").alias("at")).repartition("host", "slice")
+    in_slice = Window.partitionBy("host", "slice").orderBy("at")
+    inner = seen.select("at", F.lead("at").over(in_slice).alias("next"))
+    edges = seen.groupBy("host", "slice").agg(F.min("at").alias("first"), F.max("at").alias("at"))
+    across = edges.select("at", F.lead("first").over(Window.partitionBy("host").orderBy("slice")).alias("next"))
+    steps = inner.unionByName(across).where(F.col("next.s") - F.col("at.s") <= gap_seconds)
+    return (steps.groupBy(F.col("at.page").alias("from_page"), F.col("next.page").alias("to_page"))
+            .agg(F.count(F.lit(1)).alias("steps")))
+
+
+def access_log_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which page visitors open next, with the number of times."""
+    req = timed_requests(spark, data_dir)
+    return page_steps(req.select("host", "ts", F.substring_index("path", "?", 1).alias("page")))
+
+
+ACCESS_LOG_NEXT_PAGES_SQL = f"""
+WITH r AS (SELECT host, epoch(ts) AS s, string_split(path, '?')[1] AS page FROM {_DUCK_PARSED} WHERE matched AND ts IS NOT NULL),
+n AS (SELECT s, page, lead(s) OVER w AS next_s, lead(page) OVER w AS next_page FROM r WINDOW w AS (PARTITION BY host ORDER BY s, page))
+SELECT page, next_page, count(*) FROM n WHERE next_s - s <= 1800 GROUP BY 1, 2
+"""
+
+
+def merged_site(site: str | None) -> str | None:
+    """One spelling for all those of a site: composed Unicode in lower case,
+    without the scheme's usual port, host names in their ASCII form."""
+    if site is None:
+        return None
+    scheme, slashes, rest = unicodedata.normalize("NFC", site).lower().partition("//")
+    if not slashes:
+        return scheme
+    host, port = re.fullmatch(r"(.*?)(:[0-9]+)?", rest, re.DOTALL).groups()
+    if (scheme, port) in (("http:", ":80"), ("https:", ":443")):
+        port = None
+    labels = (p if p.isascii() else "xn--" + p.encode("punycode").decode("ascii") for p in host.split("."))
+    return f"{scheme}//{'.'.join(labels)}{port or ''}"
+
+
+def referrer_sites_merged(spark: SparkSession, data_dir: str,
+                          merge: Callable[[str | None], str | None] = merged_site) -> DataFrame:
+    """Requests per referring site with its spellings merged by ``merge``, a
+    Python function of the site's text. It runs once per spelling, not per line."""
+    fields = with_log_fields(log_lines(spark, data_dir)).where("matched")
+    spellings = (fields.where(~is_direct(F.col("referrer"))).groupBy(url_origin(F.col("referrer")).alias("site"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (map_column(spellings, "site", merge, "string").groupBy("site")
+            .agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("spellings")))
+
+
+def log_file_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Lines, malformed lines and time range of each web log text file in ``path``."""
+    lines = read_lines(spark, path).select("value", F.col("_metadata.file_name").alias("file_name"))
+    ts = F.when(F.col("matched"), log_time(F.col("time")))
+    return with_log_fields(lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("matched")).alias("malformed"),
+        F.min(ts).alias("first_time"), F.max(ts).alias("last_time"))
+
+
+_DUCK_LINES = "(SELECT translate(value, chr(13) || chr(10), '  ') AS value FROM access_log)"
+ACCESS_LOG_FILE_AUDIT_SQL = f"""
+SELECT 'log-' || length(value) % 8 || '.txt' AS file_name, count(*) AS lines,
+       CAST(count_if(NOT matched) AS BIGINT) AS malformed,
+       timezone('UTC', min(ts) FILTER (matched)) AS first_time, timezone('UTC', max(ts) FILTER (matched)) AS last_time
+FROM {_DUCK_PARSED.replace("FROM access_log", f"FROM {_DUCK_LINES}")} GROUP BY 1
+"""
