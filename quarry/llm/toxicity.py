@@ -86,6 +86,13 @@ def _vector_batches(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) ->
                               ["doc_id", "terms", "times"])
 
 
+def _held_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held = np.zeros(size, np.int64)
+    for batch in batches:
+        held += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+    yield pa.record_batch([pa.array(np.arange(size, dtype=np.int32)), pa.array(held)], ["term", "held"])
+
+
 def _dense(terms_: pa.ListArray, times: pa.ListArray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF rows of length 1; a row without terms stays zero."""
     out = np.zeros((len(terms_), len(idf)), np.float32)
@@ -158,10 +165,11 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, max_examples: int = 40
     to_vector = partial(_vector_batches, vocabulary=vocabulary)
     schema = "doc_id long, terms array<int>, times array<int>"
     vectors = stage(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(to_vector, schema), "toxicity-terms")
-    held = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
+    # Each task counts the documents that hold each term, then the counts are added up.
+    held = vectors.select("terms").mapInArrow(partial(_held_batches, size=len(vocabulary)), "term int, held long")
     counts = np.zeros(len(vocabulary))
-    for row in held:
-        counts[row["term"]] = row["count"]
+    for row in held.groupBy("term").agg(F.sum("held").alias("held")).collect():
+        counts[row["term"]] = row["held"]
     idf = np.log(1 + vectors.count() / (1 + counts)).astype(np.float32)
     known = (examples.select("doc_id", "text").mapInArrow(to_vector, schema)
              .join(examples.select("doc_id", "toxic"), "doc_id").orderBy("doc_id").toArrow().combine_chunks())
