@@ -15,8 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stage
+
 MAX_SOURCES = 100_000
-SLICES = 1024
+SLICES = 8192
 
 
 def word_count(text: Column) -> Column:
@@ -82,7 +84,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", F.lit(seed)).alias("at"))
-    sized = sized.withColumn("slice", F.pmod("at", F.lit(SLICES)))
+    # Four steps below read the sizes; the texts are read once.
+    sized = stage(sized.withColumn("slice", F.pmod("at", F.lit(SLICES))), "document-sizes")
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, max_repeats)
     known = targets.orderBy("source_no").limit(MAX_SOURCES + 1).collect()
