@@ -157,10 +157,13 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, max_examples: int = 40
     """
     spark = docs.sparkSession
     labelled = labelled.where("toxic is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    chosen = [labelled.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples // 2)
-              for side in (0, 1)]
-    examples = stage(chosen[0].union(chosen[1]), "toxicity-examples")
+    # Examples are chosen by number alone; only theirs are the texts that move.
+    marked = stage(labelled.select("doc_id", "toxic"), "toxicity-labels")
+    sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    sides = [marked.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples // 2)
+             for side in (0, 1)]
+    chosen = stage(sides[0].union(sides[1]).select("doc_id"), "toxicity-choice")
+    examples = stage(labelled.join(F.broadcast(chosen), "doc_id", "left_semi"), "toxicity-examples")
     vocabulary = telling_terms(examples, max_terms)
     to_vector = partial(_vector_batches, vocabulary=vocabulary)
     schema = "doc_id long, terms array<int>, times array<int>"
