@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.money import exact_cents
-from quarry.session import stage
 
 
 def running_total(df: DataFrame, value: str, partition_by: Sequence[str],
@@ -51,64 +50,19 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
     A session starts at a key's first event and at every event more than
     ``gap_seconds`` after the previous event of the same key.
 
-    A key that holds a large share of all events must not land in one task,
-    so sessions are built in three steps:
-
-    1. Events are cut into (key, time chunk) slices of ``chunk_seconds``;
-       within each slice sessions are found with a window. Slices spread a
-       hot key over many tasks, and bound what one task holds by the key's
-       rate rather than its total volume.
-    2. Each slice is summarised (first and last instant, number of local
-       sessions). A slice continues the previous slice of its key when its
-       first event is within the gap of that slice's last event; chains of
-       continuing slices are resolved with a window over the summaries, which
-       hold one row per slice.
-    3. Local sessions take their global session id from step 2 and are
-       merged by a final aggregation.
-
-    The local sessions are written to the shared folder between steps 1
-    and 2, so the events are read once.
+    A key that holds a large share of all events must not land in one task.
+    So events are first summed up per key and slice of time, before they are
+    shuffled. Slices are no longer than the gap, so no session breaks inside
+    one, and joining up a key's slices takes one row per slice.
     """
     secs = F.unix_seconds(F.col(ts))
-    ev = events.select(F.col(key).alias("_k"), F.col(ts).alias("_ts"),
-                       secs.alias("_s"), F.floor(secs / chunk_seconds).alias("_c"))
-
-    slice_w = Window.partitionBy("_k", "_c").orderBy("_s")
-    starts = F.coalesce((F.col("_s") - F.lag("_s").over(slice_w)) > gap_seconds, F.lit(True))
-    local_id = F.sum(starts.cast("int")).over(
-        slice_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1
-    local = (ev.withColumn("_l", local_id)
-             .groupBy("_k", "_c", "_l")
-             .agg(F.min("_ts").alias("_first_ts"), F.max("_ts").alias("_last_ts"),
-                  F.min("_s").alias("_first_s"), F.max("_s").alias("_last_s"),
-                  F.count(F.lit(1)).alias("_n")))
-    # Both the slice summaries and the final labelling read the local
-    # sessions; write them once (far fewer rows than events) so the events
-    # are read and ordered once.
-    local = stage(local, "sessions")
-
-    chunks = (local.groupBy("_k", "_c")
-              .agg(F.min("_first_s").alias("_cf"), F.max("_last_s").alias("_cl"),
-                   F.count(F.lit(1)).alias("_sessions")))
-    key_w = Window.partitionBy("_k").orderBy("_c")
-    chain_w = key_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    continues = F.coalesce((F.col("_cf") - F.lag("_cl").over(key_w)) <= gap_seconds, F.lit(False))
-    chunks = chunks.withColumn("_cont", continues)
-    # Id of the session holding the slice's last event: the latest slice of the
-    # key, up to this one, that does not simply extend an open session.
-    own_last = F.struct(F.col("_c").alias("c"), (F.col("_sessions") - 1).alias("l"))
-    is_root = ~((F.col("_sessions") == 1) & F.col("_cont"))
-    chunks = chunks.withColumn("_last_id", F.last(F.when(is_root, own_last), ignorenulls=True).over(chain_w))
-    chunks = chunks.withColumn(
-        "_first_id",
-        F.when(F.col("_cont"), F.lag("_last_id").over(key_w))
-         .otherwise(F.struct(F.col("_c").alias("c"), F.lit(0).cast("bigint").alias("l"))))
-
-    labelled = local.join(chunks.select("_k", "_c", "_first_id"), ["_k", "_c"])
-    gid = F.when(F.col("_l") == 0, F.col("_first_id")).otherwise(
-        F.struct(F.col("_c").alias("c"), F.col("_l").cast("bigint").alias("l")))
-    return (labelled.withColumn("_gid", gid)
-            .groupBy("_k", "_gid")
-            .agg(F.min("_first_ts").alias("session_start"), F.max("_last_ts").alias("session_end"),
-                 F.sum("_n").alias("requests"))
+    chunk = max(1, min(chunk_seconds, gap_seconds))
+    slices = (events.groupBy(F.col(key).alias("_k"), F.floor(secs / chunk).alias("_c"))
+              .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n")))
+    in_order = Window.partitionBy("_k").orderBy("_c")
+    idle = F.unix_seconds("_first") - F.lag(F.unix_seconds("_last")).over(in_order)
+    starts = F.coalesce(idle > gap_seconds, F.lit(True)).cast("int")
+    sessions = slices.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order))
+    return (sessions.groupBy("_k", "_session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_n").alias("requests"))
             .select(F.col("_k").alias(key), "session_start", "session_end", "requests"))

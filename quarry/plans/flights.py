@@ -118,8 +118,8 @@ FROM f GROUP BY 1, 2
 """
 
 
-def anomaly_reasons(df: DataFrame) -> DataFrame:
-    """One row per (id, broken consistency rule) of the flight rows."""
+def with_anomalies(df: DataFrame) -> DataFrame:
+    """Flight rows with the consistency rules each one breaks, in ``reasons``."""
     cancelled = F.col("CANCELLED")
     actual = ["DEP_TIME", "WHEELS_ON", "TAXI_IN", "ARR_TIME"]
     clocks = ["CRS_DEP_TIME", "DEP_TIME", "WHEELS_ON", "CRS_ARR_TIME", "ARR_TIME"]
@@ -137,18 +137,21 @@ def anomaly_reasons(df: DataFrame) -> DataFrame:
         "missing_distance": F.col("DISTANCE").isNull() | (F.col("DISTANCE") <= 0),
     }
     reasons = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
-    return (df.select("id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")))
+    return df.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
 
 
 def flight_record_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight rows breaking consistency rules, one row per row and rule. The
-    flagged ids are written beside a clean table of the rows that break none."""
+    """Flight rows breaking consistency rules, one row per row and rule.
+
+    All rows are judged once and written in one pass: those that break none to
+    the folder ``clean=true`` of the job's output, the flagged to ``clean=false``.
+    """
     df = flights(spark, data_dir)
     root = shared_path(spark, "flight_record_anomalies", data_dir)
-    anomaly_reasons(df).write.mode("overwrite").parquet(f"{root}/flagged")
-    flagged = spark.read.parquet(f"{root}/flagged")
-    df.join(flagged.select("id").distinct(), "id", "left_anti").write.mode("overwrite").parquet(f"{root}/clean")
-    return flagged
+    judged = with_anomalies(df).withColumn("clean", F.size("reasons") == 0)
+    judged.write.mode("overwrite").partitionBy("clean").parquet(root)
+    flagged = spark.read.schema(judged.schema).parquet(root).where(~F.col("clean"))
+    return flagged.select("id", F.explode("reasons").alias("reason"))
 
 
 _DUCK_BAD_CLOCK = " OR ".join(f"({c} IS NOT NULL AND ({c} < 0 OR {c} > 2400 OR (({c} % 100) + 100) % 100 >= 60))"
@@ -230,14 +233,15 @@ def flight_partition_profile(spark: SparkSession, data_dir: str, partitions: int
 
 
 def flight_avro_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights converted to Avro (replacing earlier output), read back; the
-    rows each write task wrote are reported."""
+    """Flights converted to Avro (replacing earlier output), read back. The rows
+    of each written file are kept in the folder ``<output>_partitions``."""
     df = flights(spark, data_dir)
     path = shared_path(spark, "flight_avro_export", data_dir)
-    spread = partition_profile(df).orderBy("partition_id").collect()
-    log.info("avro export: rows per write partition %s", [(r.partition_id, r.rows) for r in spread])
     write_avro(df, path)
-    return spark.read.format(AVRO_FORMAT).load(path).select(*FLIGHT_COLUMNS)
+    written = spark.read.format(AVRO_FORMAT).load(path)
+    (written.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").parquet(f"{path}_partitions"))
+    return written.select(*FLIGHT_COLUMNS)
 
 
 def flight_partitioned_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

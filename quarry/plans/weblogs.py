@@ -6,7 +6,6 @@ Each line is matched once (see ``quarry.functions.weblog``).
 
 from __future__ import annotations
 
-import logging
 import re
 import unicodedata
 from collections.abc import Callable
@@ -20,12 +19,13 @@ from quarry.functions.weblog import (COMBINED_LOG_PATTERN, bytes_or_zero, is_dir
 from quarry.operators.aggregates import top_n
 from quarry.operators.windows import sessionize
 from quarry.session import shared_path
+from quarry.sinks.files import write_figures
 from quarry.sources.files import load_table, read_lines
 
-log = logging.getLogger(__name__)
-
 ACCESS_LOG = "access_log"
 SESSION_GAP_SECONDS = 1800
+# Sites that the sketch of frequent referrers follows at a time.
+TRACKED_SITES = 50_000
 TABLE_COLUMNS = ("host", "ident", "user", "ts", "method", "path", "protocol", "status", "bytes",
                  "referrer", "agent", "day")
 TABLE_SCHEMA = ("host STRING, ident STRING, user STRING, ts TIMESTAMP, method STRING, path STRING, "
@@ -87,17 +87,20 @@ FROM access_log
 """
 
 
-def referrer_counts(lines: DataFrame, drop_malformed: bool = False) -> DataFrame:
-    """Requests per referring site (the referrer cut before its third '/'),
-    direct visits ('-') left out. Unmatched lines count under the site ''
-    unless ``drop_malformed``."""
+def referring_sites(lines: DataFrame, drop_malformed: bool = False) -> DataFrame:
+    """The referring site of each request (the referrer cut before its third
+    '/'), direct visits ('-') left out. Unmatched lines have the site '' unless
+    ``drop_malformed``."""
     fields = with_log_fields(lines)
     if drop_malformed:
         fields = fields.where("matched")
     referrer = F.coalesce(F.col("referrer"), F.lit(""))
-    return (fields.where(~is_direct(referrer))
-            .groupBy(url_origin(referrer).alias("referrer"))
-            .agg(F.count(F.lit(1)).alias("count")))
+    return fields.where(~is_direct(referrer)).select(url_origin(referrer).alias("referrer"))
+
+
+def referrer_counts(lines: DataFrame, drop_malformed: bool = False) -> DataFrame:
+    """Requests per referring site, as ``referring_sites`` gives them."""
+    return referring_sites(lines, drop_malformed).groupBy("referrer").agg(F.count(F.lit(1)).alias("count"))
 
 
 def access_log_referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ FROM r WHERE trim(referrer) <> '-' GROUP BY 1
 
 def access_log_referrer_counts_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrer counts over well-formed lines only; the malformed lines are
-    counted in the same pass and reported."""
+    counted in the same pass, and the count is kept beside the output."""
     lines = log_lines(spark, data_dir)
     seen = Observation("malformed_lines")
     fields = with_log_fields(lines).observe(seen, F.count_if(~F.col("matched")).alias("malformed"),
@@ -124,7 +127,7 @@ def access_log_referrer_counts_valid(spark: SparkSession, data_dir: str) -> Data
               .groupBy(url_origin(referrer).alias("referrer")).agg(F.count(F.lit(1)).alias("count")))
     path = shared_path(spark, "access_log_referrer_counts_valid", data_dir)
     counts.write.mode("overwrite").parquet(path)
-    log.info("referrer counts: %s malformed of %s lines dropped", seen.get["malformed"], seen.get["lines"])
+    write_figures(spark, path, {"malformed_lines": seen.get["malformed"], "lines": seen.get["lines"]})
     return spark.read.parquet(path)
 
 
@@ -299,14 +302,17 @@ def approx_daily_unique_hosts(spark: SparkSession, data_dir: str, rsd: float = 0
 
 
 def approx_top_referrers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent referring sites.
+    """The ``n`` most frequent referring sites, in memory that doesn't grow with
+    the number of sites.
 
-    Counts are combined per task before the shuffle, so a dominant site
-    costs one partial row per task; the top ``n`` is taken with a bounded
-    heap per task. The counts it reports are exact, which is within any error
-    an estimate would be allowed.
+    A sketch of fixed size finds ten times as many candidates as are asked for;
+    a second pass counts just those.
     """
-    counts = referrer_counts(log_lines(spark, data_dir))
+    lines = log_lines(spark, data_dir)
+    sites = referring_sites(lines)
+    found = sites.agg(F.expr(f"approx_top_k(referrer, {10 * n}, {TRACKED_SITES})").alias("top"))
+    likely = found.select(F.explode("top.item").alias("referrer"))
+    counts = sites.join(F.broadcast(likely), "referrer").groupBy("referrer").agg(F.count(F.lit(1)).alias("count"))
     top = top_n(counts, [F.col("count").desc(), F.col("referrer").asc()], n)
     return top.select("rank", "referrer", F.col("count").alias("approx_count"))
 

@@ -53,7 +53,8 @@ def write_bucketed(df: DataFrame, table: str, buckets: int, by: Sequence[str],
 
     Tables bucketed alike on a join key join without a shuffle.
     """
-    writer = df.write.mode("overwrite").format(fmt).bucketBy(buckets, *by)
+    # Rows move to the task of their bucket first, so a bucket is one file.
+    writer = df.repartition(buckets, *by).write.mode("overwrite").format(fmt).bucketBy(buckets, *by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     for key, value in (options or {}).items():
@@ -84,3 +85,10 @@ def materialize(df: DataFrame) -> int:
     seen = Observation("materialize")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
     return int(seen.get["rows"])
+
+
+def write_figures(spark: SparkSession, path: str, figures: dict[str, float]) -> None:
+    """Keep a job's figures (``name``, ``value``) as a small table beside its
+    output, in the folder ``<path>_figures``, replacing earlier ones."""
+    rows = [(name, float(value)) for name, value in figures.items()]
+    spark.createDataFrame(rows, "name STRING, value DOUBLE").coalesce(1).write.mode("overwrite").parquet(f"{path}_figures")

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from quarry.plans import orders, retail, survey, weblogs
+from quarry.plans import flights, models, orders, retail, survey, weblogs
 from quarry.session import shared_path
 
 
@@ -81,3 +81,29 @@ def test_sales_mart_tables(spark, sf001):
     assert products.count() == sales.select("StockCode").distinct().count()
     assert customers.where("first_sale > last_sale").count() == 0 < customers.count()
     assert undated.columns == retail.invoice_lines(spark, sf001).columns and undated.count() > 0
+
+
+def test_figures_are_kept_beside_the_output(spark, sf001):
+    weblogs.access_log_referrer_counts_valid(spark, sf001)
+    models.flight_cancellation_model(spark, sf001)
+    flights.flight_avro_export(spark, sf001)
+
+    def beside(job, what):
+        return spark.read.parquet(f"{shared_path(spark, job, sf001)}_{what}")
+
+    lines = {r.name: r.value for r in beside("access_log_referrer_counts_valid", "figures").collect()}
+    assert 0 < lines["malformed_lines"] < lines["lines"] == weblogs.log_lines(spark, sf001).count()
+    assert 0.5 < beside("flight_cancellation_model", "figures").first().value <= 1
+    assert beside("flight_avro_export", "partitions").agg({"rows": "sum"}).first()[0] == flights.flights(spark, sf001).count()
+
+
+def test_anomalies_split_the_flights(spark, sf001):
+    flagged = flights.flight_record_anomalies(spark, sf001).select("id").distinct().count()
+    clean = spark.read.parquet(shared_path(spark, "flight_record_anomalies", sf001) + "/clean=true").count()
+    assert clean + flagged == flights.flights(spark, sf001).count()
+
+
+def test_sessions_are_summed_up_before_the_shuffle(spark, sf001):
+    plan = weblogs.access_log_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan_side = plan[plan.rindex("Exchange"):]
+    assert "partial_count" in scan_side and "Window" not in scan_side
