@@ -1,11 +1,11 @@
 """Remove passages that repeat across documents.
 
-Documents are cut into paragraphs at places that only the words around them
-decide, so a passage pasted into other text falls apart in the same way. Each
-paragraph is indexed under its smallest shingle hashes (MinHash), one for each
-band. Paragraphs that collide are compared by exact Jaccard similarity of their
-shingles, and alike ones form clusters, of which the first paragraph stays. A
-run of repeated paragraphs is removed if it is long enough to be a passage.
+Texts are read as runs of eight words (grams). A sample of them, the smallest
+hash of every few neighbours, is looked up across documents first. The choice
+depends on the words around a gram alone, so any 20 words in a row that two
+documents share have a sample in common. Near the samples that repeat, every
+gram is looked up, which gives the repeated text to the word. Stretches on both
+sides of an edit are joined while enough of the whole repeats.
 """
 
 from __future__ import annotations
@@ -15,123 +15,149 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.blocks import paired_blocks, spanning_links
-from quarry.llm.components import components
-from quarry.llm.words import mixed, sequence_hashes, slices, word_hashes
+from quarry.llm.words import sequence_hashes, slices, word_hashes
 from quarry.session import discard, stage
 
+GRAM = 8
 SHINGLE_WORDS = 5
-AROUND = 6
-PARAGRAPHS = "doc_id long, first_word int, n_words int, first_byte int, last_byte int, content long, shingles binary"
+# Copies with a Jaccard similarity of 0.8 have this many words in a row in common.
+UNBROKEN = 20
+# From a sample over the rest of its run and an edited word to the last gram of
+# a run too short for a sample of its own.
+REACH = 32
+PASSAGES = "doc_id long, first_word int, n_words int, first_byte int, last_byte int, kept boolean, copy_of long"
 
 
-def _paragraph_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Words that begin a paragraph: the first of each text, and those where
-    the hash of a word pair is smaller than at the ``AROUND`` words on each side."""
-    n = len(hashes)
-    pairs = mixed(hashes + np.append(hashes[1:], np.uint64(0)) * np.uint64(3))
-    lowest = np.ones(n, bool)
-    for step in range(1, AROUND + 1):
-        lowest[step:] &= pairs[step:] < pairs[:-step]
-        lowest[:-step] &= pairs[:-step] < pairs[step:]
-    lowest[first[:-1][first[:-1] < first[1:]]] = True
-    return np.flatnonzero(lowest)
-
-
-def _paragraph_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The grams with the smallest hash among any ``window`` neighbours of one text."""
+    for batch in slices(batches, 1):
+        hashes, _, _, first = word_hashes(batch.column(1))
+        count = len(hashes) - GRAM - window + 2
+        if count < 1:
+            continue
+        at = np.arange(count + window - 1)
+        grams = sequence_hashes(hashes, at, at + GRAM)
+        doc = np.repeat(np.arange(len(batch)), np.diff(first))
+        one_text = doc[:count] == doc[-count:]
+        smallest = np.minimum.reduce([grams[i:i + count] for i in range(window)])
+        chosen = np.zeros(len(grams), bool)
+        for i in range(window):
+            chosen[i:i + count] |= one_text & (grams[i:i + count] == smallest)
+        at = np.flatnonzero(chosen)
+        yield pa.record_batch([pa.array(grams[at].view(np.int64)), batch.column(0).take(pa.array(doc[at])),
+                               pa.array((at - first[doc[at]]).astype(np.int32))], ["gram", "doc_id", "at"])
+
+
+def _gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All grams near the given samples. ``place`` holds the first word and, in
+    its lower half, the first byte."""
     for batch in slices(batches, 1):
         hashes, byte_starts, byte_ends, first = word_hashes(batch.column(1))
-        if not len(hashes):
+        samples = batch.column(2)
+        doc = np.repeat(np.arange(len(batch)), samples.value_lengths().to_numpy())
+        at = first[doc] + samples.flatten().to_numpy()
+        edges = np.zeros(len(hashes) + 1, np.int64)
+        np.add.at(edges, np.maximum(at - REACH, first[doc]), 1)
+        np.add.at(edges, np.minimum(at + REACH, first[doc + 1] - GRAM) + 1, -1)
+        at = np.flatnonzero(np.cumsum(edges) > 0)
+        doc = np.searchsorted(first, at, side="right") - 1
+        text_start = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(1)).to_numpy())])[doc]
+        yield pa.record_batch([pa.array(sequence_hashes(hashes, at, at + GRAM).view(np.int64)), batch.column(0).take(pa.array(doc)),
+                               pa.array((at - first[doc] << 32) + byte_starts[at] - text_start),
+                               pa.array((byte_ends[at + GRAM - 1] - text_start).astype(np.int32))], ["gram", "doc_id", "place", "last_byte"])
+
+
+def _repeated(grams: DataFrame) -> DataFrame:
+    """Grams that several documents have, with the first of these."""
+    seen = grams.groupBy("gram").agg(F.min("doc_id").alias("copy_of"), F.max("doc_id").alias("last")).where("last > copy_of")
+    return grams.join(seen.drop("last"), "gram").drop("gram")
+
+
+def joined_runs(at: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Longest stretches in which enough shingles repeat, as the numbers of
+    their first and last gram. ``at`` has the places of repeated grams in order.
+
+    A stretch and a copy of the same length have ``similarity`` if the share of
+    common shingles is ``2 * similarity / (1 + similarity)``. The text at either
+    end up to any gap has at least as many repeated shingles as others, so a
+    stray gram doesn't draw in what lies between.
+    """
+    inner = GRAM - SHINGLE_WORDS + 1
+    new = np.flatnonzero(np.diff(at) > inner) + 1
+    first, last = np.append(0, new), np.append(new, len(at)) - 1
+    low, high = at[first], at[last] + inner
+    common = np.append(0, np.cumsum(high - low))
+    share = 2 * similarity / (1 + similarity)
+    from_, to = common[:-1] - share * low, common[1:] - share * high
+    before, after = 2 * common[:-1] - low, 2 * common[1:] - high
+    ranges = [(0, len(low))]
+    while ranges:
+        i, end = ranges.pop()
+        if i == end:
             continue
-        starts = _paragraph_starts(hashes, first)
-        ends = np.append(starts[1:], len(hashes))
-        doc = np.searchsorted(first, starts, side="right") - 1
-        content = sequence_hashes(hashes, starts, ends)
-        runs = np.maximum(ends - starts - SHINGLE_WORDS + 1, 1)
-        at = np.repeat(starts - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-        shingles = sequence_hashes(hashes, at, np.minimum(at + SHINGLE_WORDS, np.repeat(ends, runs))).astype(np.uint32)
-        bounds = np.concatenate([[0], np.cumsum(runs)]).astype(np.int32)
-        text_start = np.concatenate([[0], np.cumsum([len(t.as_py() or b"") for t in batch.column(1)])])[doc]
-        yield pa.record_batch([batch.column(0).take(pa.array(doc)), pa.array((starts - first[doc]).astype(np.int32)),
-                               pa.array((ends - starts).astype(np.int32)), pa.array((byte_starts[starts] - text_start).astype(np.int32)),
-                               pa.array((byte_ends[ends - 1] - text_start).astype(np.int32)), pa.array(content.view(np.int64)),
-                               pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(4 * bounds), pa.py_buffer(shingles)])],
-                              [f.split()[0] for f in PARAGRAPHS.split(", ")])
-
-
-def _band_batches(batches: Iterator[pa.RecordBatch], band: int) -> Iterator[pa.RecordBatch]:
-    """Each paragraph under the smallest value of the band's hash of its shingles."""
-    for batch in batches:
-        column = batch.column(1)
-        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-        shingles = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view(np.uint32).astype(np.uint64)
-        if len(shingles):
-            smallest = np.minimum.reduceat(mixed(shingles + np.uint64((band + 1) << 32)), (offsets[:-1] - offsets[0]) // 4)
-            yield pa.record_batch([pa.array(smallest.view(np.int64)), batch.column(0), column], ["band", "content", "shingles"])
+        j = i + np.flatnonzero(to[i:end] >= from_[i] - 1e-6)[-1] + 1
+        start = i + int(np.argmin(before[i:j]))
+        stop = j - int(np.argmax(after[start:j][::-1]))
+        yield int(first[start]), int(last[stop - 1])
+        ranges += [(i, start), (stop, end)]
 
 
-def _alike_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Links between colliding paragraphs that have enough shingles in common."""
+def _passage_batches(batches: Iterator[pa.RecordBatch], similarity: float, min_words: int) -> Iterator[pa.RecordBatch]:
+    """Passages of each document: first what earlier documents have too, then
+    what else repeats."""
     for batch in batches:
-        links = []
-        for left, right in zip(batch.column(0), batch.column(1)):
-            rows = left.as_py() + right.as_py()
-            own = [np.unique(np.frombuffer(r["shingles"], np.uint32)) for r in rows]
-            sizes = np.array([len(x) for x in own])
-            starts = np.cumsum(sizes) - sizes
-            names, flat = np.unique(np.concatenate(own), return_inverse=True)
-            half = np.arange(len(rows)) < len(left)
-
-            def alike(i: int, others: np.ndarray) -> np.ndarray:
-                marked = np.zeros(len(names), bool)
-                marked[flat[starts[i]:starts[i] + sizes[i]]] = True
-                common = np.add.reduceat(marked[flat], starts, dtype=np.int64)[others]
-                enough = common >= similarity * (sizes[others] + sizes[i] - common)
-                return enough & (half[others] != half[i]) if len(right) else enough
-
-            links += [(rows[i]["content"], rows[j]["content"]) for i, j in spanning_links(len(rows), alike)]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
-
-
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, bands: int = 2, min_words: int = 30) -> DataFrame:
+        found = []
+        values, ends = batch.column(1).flatten(), np.cumsum(batch.column(1).value_lengths().to_numpy())
+        places, last_bytes, copies = (values.field(i).to_numpy() for i in range(3))
+        for doc_id, start, end in zip(batch.column(0).to_pylist(), np.append(0, ends), ends):
+            order = start + np.argsort(places[start:end])
+            place, last_byte, copy_of = places[order], last_bytes[order], copies[order]
+            at, free = place >> 32, np.ones(len(order), bool)
+            for kept in (False, True):
+                rows = np.flatnonzero(free if kept else copy_of < doc_id)
+                for i, j in joined_runs(at[rows], similarity) if len(rows) else ():
+                    a, b = rows[i], rows[j]
+                    if at[b] + GRAM - at[a] >= min_words:
+                        found.append((doc_id, at[a], at[b] + GRAM - at[a], place[a] & 0xFFFFFFFF, last_byte[b], kept, copy_of[rows[i:j + 1]].min()))
+                        free[np.searchsorted(at, at[a] - GRAM, "right"):np.searchsorted(at, at[b] + GRAM)] = False
+        columns = np.array(found, np.int64).reshape(-1, 7).T
+        types = [pa.int64(), *[pa.int32()] * 4, pa.bool_(), pa.int64()]
+        yield pa.record_batch([pa.array(c).cast(t) for c, t in zip(columns, types)], [f.split()[0] for f in PASSAGES.split(", ")])
+
+
+def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = 30, passes: int = 4) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that occur in several documents.
 
-    A passage is a run of at least ``min_words`` words in paragraphs that have a
-    like one (Jaccard similarity of five-word shingles) elsewhere. Since whole
-    paragraphs are compared, a few words at the ends of a copied passage may be
-    left out. Returns a row per passage: ``doc_id``, ``first_word``,
-    ``n_words``, ``first_byte``, ``last_byte``, ``kept`` (true if it is the copy
-    that stays) and ``copy_of``, the smallest ``doc_id`` with one of its
-    paragraphs. Null and empty texts have none; rows with an equal ``doc_id`` should be
+    A passage is a stretch of at least ``min_words`` words (8 or more) whose
+    five-word shingles occur in other documents, all or so many that a copy of
+    its length has Jaccard similarity ``similarity``. It has at least one run of
+    20 words, or ``min_words`` if that is less, without an edit. Parts may come from
+    different documents. Returns a row per passage: ``doc_id``, ``first_word``,
+    ``n_words``, ``first_byte``, ``last_byte``, ``kept`` (false if earlier
+    documents, by ``doc_id``, have it too) and ``copy_of``, the smallest ``doc_id`` with a
+    part of it. Null and empty texts have none; rows with an equal ``doc_id`` should be
     made distinct before; other columns are ignored.
     """
-    paragraphs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(_paragraph_batches, PARAGRAPHS)
-    contents = stage(paragraphs.groupBy("content").agg(F.first("shingles").alias("shingles")), "paragraph-contents")
-    links = []
-    for band in range(bands):
-        banded = contents.mapInArrow(partial(_band_batches, band=band), "band long, content long, shingles binary")
-        links.append(stage(paired_blocks(banded, "band", F.col("content"))
-                           .mapInArrow(partial(_alike_batches, similarity=similarity), "a long, b long"), "paragraph-links"))
-    clusters = components(reduce(DataFrame.union, links)).toDF("content", "cluster")
-    discard(contents)
-    paragraphs = stage(paragraphs.drop("shingles"), "paragraphs")
-    place = F.struct("doc_id", "first_word")
-    members = paragraphs.join(clusters, "content", "left").withColumn("cluster", F.coalesce("cluster", "content"))
-    firsts = members.groupBy("cluster").agg(F.min(place).alias("original"), F.max("doc_id").alias("last")).where("last > original.doc_id")
-    in_order = Window.partitionBy("doc_id").orderBy("first_word")
-    kept = (F.col("original") == place).alias("kept")
-    runs = (members.join(firsts, "cluster").select("doc_id", "first_word", "n_words", "first_byte", "last_byte", kept, F.col("original.doc_id").alias("copy_of"))
-            .withColumn("new", F.coalesce((F.col("first_word") != F.lag(F.col("first_word") + F.col("n_words")).over(in_order))
-                                          | (F.col("kept") != F.lag("kept").over(in_order)), F.lit(True)))
-            .withColumn("run", F.sum(F.col("new").cast("int")).over(in_order)))
-    return (runs.groupBy("doc_id", "run").agg(
-        F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"), F.min("first_byte").alias("first_byte"),
-        F.max("last_byte").alias("last_byte"), F.first("kept").alias("kept"), F.min("copy_of").alias("copy_of"))
-        .where(F.col("n_words") >= min_words).drop("run"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    window = min(UNBROKEN, min_words) - GRAM + 1
+    samples = stage(texts.mapInArrow(partial(_sample_batches, window=window), "gram long, doc_id long, at int"), "passage-samples")
+    near = stage(_repeated(samples).groupBy("doc_id").agg(F.collect_list("at").alias("samples")), "passage-places")
+    discard(samples)
+    grams = stage(texts.join(near, "doc_id").select("doc_id", "text", "samples")
+                  .mapInArrow(_gram_batches, "gram long, doc_id long, place long, last_byte int"), "passage-grams")
+    discard(near)
+    # Grams are looked up in passes over their hashes, so that temporary files stay small.
+    parts = [stage(_repeated(grams.where(F.pmod("gram", F.lit(passes)) == part)), "repeated-grams") for part in range(passes)]
+    discard(grams)
+    found = stage(reduce(DataFrame.union, parts).groupBy("doc_id").agg(F.collect_list(F.struct("place", "last_byte", "copy_of")).alias("grams"))
+                  .mapInArrow(partial(_passage_batches, similarity=similarity, min_words=min_words), PASSAGES), "passages")
+    for part in parts:
+        discard(part)
+    return found
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

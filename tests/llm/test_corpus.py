@@ -206,6 +206,20 @@ def test_repeated_passage_is_cut_from_later_document(docs, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_short_passages_are_found_whole(spark):
+    texts, inside = {}, {}
+    for n in range(40):
+        words = prose(2000 + n, 31 + n % 30).split()
+        for doc_id, passage in ((n, words), (100 + n, words)):
+            texts[doc_id] = " ".join([prose(3000 + doc_id, 20 + n), *passage, prose(4000 + doc_id, 45)])
+            inside[doc_id] = (20 + n, len(words), doc_id < 100, n)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = passages.repeated_passages(table).collect()
+    assert {r.doc_id: (r.first_word, r.n_words, r.kept, r.copy_of) for r in found} == inside and len(found) == len(inside)
+    for r in found:
+        assert texts[r.doc_id].encode()[r.first_byte:r.last_byte].decode().split() == texts[r.doc_id].split()[r.first_word:r.first_word + r.n_words]
+
+
 def test_toxicity_on_held_out_documents(spark):
     insult = lambda i: " ".join([prose(i, 40), *(["zonk", "blarg"] * (i % 3 == 0)), prose(-i - 1, 20)])
     rows = spark.createDataFrame([(i, insult(i), int(i % 3 == 0)) for i in range(300)] + [(300, None, 0), (301, "", None)],
