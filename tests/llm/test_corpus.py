@@ -206,11 +206,12 @@ def test_repeated_passage_is_cut_from_later_document(docs, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
-def test_short_passages_are_found_whole(spark):
+def test_short_and_edited_passages_are_found_whole(spark):
     texts, inside = {}, {}
-    for n in range(40):
-        words = prose(2000 + n, 31 + n % 30).split()
-        for doc_id, passage in ((n, words), (100 + n, words)):
+    for n in range(60):
+        words = prose(2000 + n, 31 + n % 30 if n < 40 else 100).split()
+        copy = [w + "y" if n >= 40 and i in (33, 66) else w for i, w in enumerate(words)]
+        for doc_id, passage in ((n, words), (100 + n, copy)):
             texts[doc_id] = " ".join([prose(3000 + doc_id, 20 + n), *passage, prose(4000 + doc_id, 45)])
             inside[doc_id] = (20 + n, len(words), doc_id < 100, n)
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
