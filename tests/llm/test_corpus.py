@@ -221,6 +221,14 @@ def test_short_and_edited_passages_are_found_whole(spark):
         assert texts[r.doc_id].encode()[r.first_byte:r.last_byte].decode().split() == texts[r.doc_id].split()[r.first_word:r.first_word + r.n_words]
 
 
+def test_passages_do_not_depend_on_neighbouring_texts(spark):
+    copied = prose(5000, 32)
+    rows = [(i, prose(5001 + i, 30) + " " + copied * (i % 5 == 0)) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (sorted(passages.repeated_passages(table.repartition(n, "doc_id")).collect()) for n in (1, 7))
+    assert one == many and {(r.doc_id, r.first_word, r.n_words) for r in one} == {(i, 30, 32) for i in range(0, 40, 5)}
+
+
 def test_toxicity_on_held_out_documents(spark):
     insult = lambda i: " ".join([prose(i, 40), *(["zonk", "blarg"] * (i % 3 == 0)), prose(-i - 1, 20)])
     rows = spark.createDataFrame([(i, insult(i), int(i % 3 == 0)) for i in range(300)] + [(300, None, 0), (301, "", None)],
