@@ -1,14 +1,15 @@
 """Toxicity of documents, from the most similar labelled examples.
 
-Documents and examples are TF-IDF vectors over the terms (words and word
-beginnings) that tell toxic examples from others best. A document's score is the
+Documents and examples are TF-IDF vectors over all terms (words and word
+beginnings) of the examples; those that tell toxic examples from others weigh
+more. A document's score is the
 vote of its nearest examples by cosine, weighted by similarity and by how many
 labelled documents each example stands for.
 
 Examples lie in blocks of similar vectors. For each term an index keeps the
 largest weight in each block, which bounds the similarity to anything in it;
 blocks that can't reach the nearest examples found so far are skipped, and the
-others compared exactly.
+others compared exactly. Terms that few examples hold are kept as lists of these.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ SHARPNESS = 4
 PRIOR_VOTES = 0.1
 # Chi-squared value that chance exceeds once in a thousand.
 SIGNIFICANT = 10.83
+# Terms that most examples hold, kept as columns; the others are lists.
+COLUMNS = 1000
+ROWS_AT_ONCE = 250
 
 
 def terms(text: str) -> Counter:
@@ -47,24 +51,8 @@ def terms(text: str) -> Counter:
 
 def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found = list(terms(text.as_py() or ""))
-            yield pa.record_batch([pa.array([label] * len(found), pa.int32()), pa.array(found, pa.string())], ["toxic", "term"])
-
-
-def telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The ``limit`` terms of ``examples`` (``toxic``, ``text``) whose presence
-    goes most with the label or against it (chi-squared, ties by name)."""
-    n = examples.groupBy("toxic").count().collect()
-    size = {r["toxic"]: r["count"] for r in n}
-    yes, no = size.get(1, 0), size.get(0, 0)
-    a, b = F.col("a"), F.col("b")
-    strength = ((a * (no - b) - b * (yes - a)) ** 2 * ((yes + no) / max(1, yes * no))
-                / ((a + b) * F.greatest(F.lit(1.0), yes + no - a - b)))
-    found = (examples.select("toxic", "text").mapInArrow(_term_batches, "toxic int, term string")
-             .groupBy("term").agg(F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b"))
-             .where((a + b >= 5) & (strength >= SIGNIFICANT)).orderBy(strength.desc(), "term").limit(limit))
-    return [r["term"] for r in found.select("term").collect()]
+        found = {term for text in batch.column(0) for term in terms(text.as_py() or "")}
+        yield pa.record_batch([pa.array(list(found), pa.string())], ["term"])
 
 
 def _vector_batches(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterator[pa.RecordBatch]:
@@ -87,19 +75,31 @@ def _vector_batches(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) ->
 
 
 def _held_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    held = np.zeros(size, np.int64)
+    """Documents that hold each term, and at the end the number of documents."""
+    held = np.zeros(size + 1, np.int64)
     for batch in batches:
-        held += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
-    yield pa.record_batch([pa.array(np.arange(size, dtype=np.int32)), pa.array(held)], ["term", "held"])
+        held[:size] += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+        held[size] += len(batch)
+    yield pa.record_batch([pa.array(np.arange(size + 1, dtype=np.int32)), pa.array(held)], ["term", "held"])
 
 
-def _dense(terms_: pa.ListArray, times: pa.ListArray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of length 1; a row without terms stays zero."""
-    out = np.zeros((len(terms_), len(idf)), np.float32)
+def telling_weights(terms_: pa.ListArray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """For each term the root of chi-squared of its presence and the label if
+    that is significant, else 1."""
+    yes, no = toxic.sum(), (1 - toxic).sum()
+    rows = np.repeat(np.arange(len(terms_)), terms_.value_lengths().to_numpy(zero_copy_only=False))
+    a, b = (np.bincount(terms_.flatten().to_numpy(), side[rows], minlength=size) for side in (toxic, 1 - toxic))
+    strength = ((a * (no - b) - b * (yes - a)) ** 2 * ((yes + no) / max(1, yes * no))
+                / ((a + b) * np.maximum(1, yes + no - a - b)))
+    return np.where((a + b >= 5) & (strength >= SIGNIFICANT), np.sqrt(strength), 1)
+
+
+def _weights(terms_: pa.ListArray, times: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """TF-IDF rows of length 1 as row, term and weight of what isn't zero."""
     rows = np.repeat(np.arange(len(terms_)), terms_.value_lengths().to_numpy(zero_copy_only=False))
     at = terms_.flatten().to_numpy()
-    out[rows, at] = (1 + np.log(times.flatten().to_numpy())) * idf[at]
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    weights = (1 + np.log(times.flatten().to_numpy())) * idf[at]
+    return rows, at, weights / np.sqrt(np.bincount(rows, weights ** 2, minlength=len(terms_)))[rows]
 
 
 class ExampleIndex:
@@ -111,15 +111,22 @@ class ExampleIndex:
         self.blocks = [vectors[order[i:i + block]] for i in range(0, len(order), block)]
         self.largest = np.array([b.max(axis=0) for b in self.blocks], np.float32).reshape(len(self.blocks), vectors.shape[1])
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, queries: np.ndarray, k: int, more: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and numbers of the ``k`` nearest examples of each query,
-        nearest first. Places without a similar example have similarity 0."""
+        nearest first. ``more`` is added to the similarity of each query and
+        example. Places without a similar example have similarity 0."""
         best, who = np.zeros((len(queries), k), np.float32), np.full((len(queries), k), -1)
         bounds, start = queries @ self.largest.T, 0
+        if more is not None and self.blocks:
+            more = more[:, self.order]
+            bounds += np.maximum.reduceat(more, np.cumsum([0, *map(len, self.blocks[:-1])]), axis=1)
         for number, block in enumerate(self.blocks):
             rows = np.flatnonzero(bounds[:, number] + 1e-5 > np.maximum(best[:, -1], 2e-5))
             if len(rows):
-                similar = np.hstack([best[rows], queries[rows] @ block.T])
+                own = queries[rows] @ block.T
+                if more is not None:
+                    own += more[rows, start:start + len(block)]
+                similar = np.hstack([best[rows], own])
                 names = np.hstack([who[rows], np.broadcast_to(self.order[start:start + len(block)], (len(rows), len(block)))])
                 first = np.argsort(-similar, axis=1, kind="stable")[:, :k]
                 best[rows], who[rows] = np.take_along_axis(similar, first, 1), np.take_along_axis(names, first, 1)
@@ -127,14 +134,43 @@ class ExampleIndex:
         return best, who
 
 
+class SparseExamples:
+    """Nearest examples of sparse vectors over any number of terms, exactly."""
+
+    def __init__(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, size: int):
+        rows, at, weights = vectors
+        common = np.argsort(-np.bincount(at, minlength=size), kind="stable")[:COLUMNS]
+        self.count, self.width, self.column = count, len(common), np.full(size, -1)
+        self.column[common] = np.arange(len(common))
+        self.index = ExampleIndex(self._columns(vectors, count))
+        rare = np.flatnonzero(self.column[at] < 0)
+        rare = rare[np.argsort(at[rare], kind="stable")]
+        self.starts = np.searchsorted(at[rare], np.arange(size + 1))
+        self.holders, self.weights = rows[rare], weights[rare]
+
+    def _columns(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], count: int) -> np.ndarray:
+        rows, at, weights = vectors
+        out, column = np.zeros((count, self.width), np.float32), self.column[at]
+        out[rows[column >= 0], column[column >= 0]] = weights[column >= 0]
+        return out
+
+    def nearest(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``ExampleIndex.nearest``, for ``count`` vectors."""
+        rows, at, weights = (x[self.column[vectors[1]] < 0] for x in vectors)
+        lengths = self.starts[at + 1] - self.starts[at]
+        held = np.repeat(self.starts[at] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        more = np.bincount(np.repeat(rows, lengths) * self.count + self.holders[held], np.repeat(weights, lengths) * self.weights[held],
+                           minlength=count * self.count).reshape(count, self.count).astype(np.float32)
+        return self.index.nearest(self._columns(vectors, count), k, more)
+
+
 def _score_batches(batches: Iterator[pa.RecordBatch], fitted) -> Iterator[pa.RecordBatch]:
     index, idf, ids, toxic, weight, neighbours = fitted.value
     prior = float((toxic * weight).sum() / weight.sum()) if len(toxic) else 0.0
     for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            part = batch.slice(start, 1000)
-            vectors = _dense(part.column(1), part.column(2), idf)
-            similar, who = index.nearest(vectors, neighbours)
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(start, ROWS_AT_ONCE)
+            similar, who = index.nearest(_weights(part.column(1), part.column(2), idf), len(part), neighbours)
             votes = similar.astype(float) ** SHARPNESS * np.append(weight, 0)[who]
             scores = ((votes * np.append(toxic, 0)[who]).sum(1) + PRIOR_VOTES * prior) / (votes.sum(1) + PRIOR_VOTES)
             evidence = [[int(ids[w]) for w in row[:3] if w >= 0] for row in who]
@@ -142,8 +178,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], fitted) -> Iterator[pa.Rec
                                   ["doc_id", "score", "evidence"])
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, max_examples: int = 4000, max_terms: int = 1000,
-                    neighbours: int = 15) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labelled: DataFrame, max_examples: int = 4000, neighbours: int = 15) -> DataFrame:
     """Score every document of ``docs`` (``doc_id``, ``text``) from 0 to 1.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1) of documents to learn from,
@@ -164,23 +199,25 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, max_examples: int = 40
              for side in (0, 1)]
     chosen = stage(sides[0].union(sides[1]).select("doc_id"), "toxicity-choice")
     examples = stage(labelled.join(F.broadcast(chosen), "doc_id", "left_semi"), "toxicity-examples")
-    vocabulary = telling_terms(examples, max_terms)
+    vocabulary = sorted(r["term"] for r in examples.select("text").mapInArrow(_term_batches, "term string").distinct().collect())
     to_vector = partial(_vector_batches, vocabulary=vocabulary)
     schema = "doc_id long, terms array<int>, times array<int>"
-    vectors = stage(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(to_vector, schema), "toxicity-terms")
+    # Made twice, as the vectors take more room than the texts.
+    vectors = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(to_vector, schema)
     # Each task counts the documents that hold each term, then the counts are added up.
     held = vectors.select("terms").mapInArrow(partial(_held_batches, size=len(vocabulary)), "term int, held long")
-    counts = np.zeros(len(vocabulary))
+    counts = np.zeros(len(vocabulary) + 1)
     for row in held.groupBy("term").agg(F.sum("held").alias("held")).collect():
         counts[row["term"]] = row["held"]
-    idf = np.log(1 + vectors.count() / (1 + counts)).astype(np.float32)
+    idf = np.log(1 + counts[-1] / (1 + counts[:-1]))
     known = (examples.select("doc_id", "text").mapInArrow(to_vector, schema)
              .join(examples.select("doc_id", "toxic"), "doc_id").orderBy("doc_id").toArrow().combine_chunks())
     columns = [known.column(i).combine_chunks() for i in range(4)]
     toxic = columns[3].to_numpy(zero_copy_only=False).astype(float)
     stands_for = np.array([sizes.get(side, 0) / max(1, (toxic == side).sum()) for side in (0, 1)])[toxic.astype(int)]
     weight = stands_for / stands_for.mean() if len(toxic) else stands_for
-    index = ExampleIndex(_dense(columns[1], columns[2], idf))
+    idf *= telling_weights(columns[1], toxic, len(idf))
+    index = SparseExamples(_weights(columns[1], columns[2], idf), len(toxic), len(idf))
     fitted = spark.sparkContext.broadcast((index, idf, columns[0].to_numpy(), toxic, weight, neighbours))
     return vectors.mapInArrow(partial(_score_batches, fitted=fitted), "doc_id long, score double, evidence array<long>")
 

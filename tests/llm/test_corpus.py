@@ -240,6 +240,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.toxicity_scores(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_copy_of_an_example_with_rare_words_is_toxic(spark):
+    # Made-up insults, each in one example only.
+    rows = [(i, f"{prose(i, 5)} " * (i % 2) + f"zonk{i}q blarg{i}q frump{i}q", i % 2) for i in range(40)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    copies = labelled.selectExpr("doc_id + 100 as doc_id", "text")
+    for r in toxicity.toxicity_scores(copies, labelled).collect():
+        assert (r.score >= 0.5) == (r.doc_id % 2 == 1) and r.evidence[0] == r.doc_id - 100
+
+
 def test_nearest_examples_are_exact():
     random_ = np.random.default_rng(0)
     known, asked = (np.where(random_.random((n, 40)) < 0.1, random_.random((n, 40)), 0).astype(np.float32) for n in (500, 60))
