@@ -5,7 +5,7 @@
     spark-submit --py-files quarry.zip quarry/__main__.py run access_log_sessions /data/raw --out /data/reports/sessions
 
 A report is any public function of ``quarry.plans`` or
-``quarry.streaming.jobs`` whose parameters start with ``spark, data_dir``.
+``quarry.streaming`` whose parameters start with ``spark, data_dir``.
 ``--out`` writes the result as Parquet (replacing earlier output);
 otherwise the first rows are shown.
 """
@@ -22,12 +22,13 @@ from pyspark.sql import SparkSession
 
 import quarry.plans
 import quarry.streaming.jobs
+import quarry.streaming.visits
 
 
 def reports() -> dict[str, Callable]:
     """Report name -> job function, found by signature."""
     modules = [importlib.import_module(f"quarry.plans.{m.name}")
-               for m in pkgutil.iter_modules(quarry.plans.__path__)] + [quarry.streaming.jobs]
+               for m in pkgutil.iter_modules(quarry.plans.__path__)] + [quarry.streaming.jobs, quarry.streaming.visits]
     found = {}
     for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):

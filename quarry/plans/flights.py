@@ -20,7 +20,7 @@ from quarry.operators.layout import partition_profile, rebalance
 from quarry.operators.sampling import stratified_sample
 from quarry.operators.windows import trailing_mean
 from quarry.session import job_database, shared_path
-from quarry.sinks.files import AVRO_FORMAT, list_tables, materialize, write_avro, write_bucketed, write_partitioned
+from quarry.sinks.files import AVRO_FORMAT, counted, publish_table, write_avro, write_bucketed, write_partitioned
 from quarry.sources.files import load_table, read_json
 
 log = logging.getLogger(__name__)
@@ -263,11 +263,11 @@ def flight_bucketed_table_publish(spark: SparkSession, data_dir: str) -> DataFra
     """Flights published as a managed CSV table, 5 buckets hashed and sorted on
     carrier and origin; the database listing is reported and the table read back."""
     db = job_database(spark, FLIGHTS_DATABASE)
-    table = f"{db}.flights_by_carrier_origin"
-    write_bucketed(flights(spark, data_dir), table, 5, ["OP_CARRIER", "ORIGIN"],
-                   ["OP_CARRIER", "ORIGIN"], fmt="csv", options=CSV_TABLE_OPTIONS)
-    log.info("tables in %s: %s", db, list_tables(spark, db))
-    return spark.table(table).select(*FLIGHT_COLUMNS)
+    table = "flights_by_carrier_origin"
+    tables = publish_table(flights(spark, data_dir), db, table, buckets=5, by=["OP_CARRIER", "ORIGIN"],
+                           sort_by=["OP_CARRIER", "ORIGIN"], fmt="csv", options=CSV_TABLE_OPTIONS)
+    log.info("tables in %s: %s", db, tables)
+    return spark.table(f"{db}.{table}").select(*FLIGHT_COLUMNS)
 
 
 FLIGHTS_SQL = "SELECT * FROM flights"
@@ -280,17 +280,14 @@ def _in_flight_order(joined: DataFrame) -> DataFrame:
 def broadcast_flight_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two column halves of flight records on ``id``, copying the right
     half to every task (when its size allows) so the left half stays in
-    place; every result row is evaluated and counted."""
-    joined = _in_flight_order(broadcast_join(left, right, "id"))
-    log.info("broadcast join: %d rows", materialize(joined))
-    return joined
+    place; the run that reads the result
+    counts its rows (see ``quarry.sinks.files.counted``)."""
+    return counted(_in_flight_order(broadcast_join(left, right, "id")), "broadcast_flight_join")
 
 
 def shuffle_flight_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """The same join with both halves repartitioned on ``id`` and nothing broadcast."""
-    joined = _in_flight_order(shuffle_join(left, right, "id"))
-    log.info("shuffle join: %d rows", materialize(joined))
-    return joined
+    return counted(_in_flight_order(shuffle_join(left, right, "id")), "shuffle_flight_join")
 
 
 def bucketed_flight_join(left: DataFrame, right: DataFrame, buckets: int = 3) -> DataFrame:
@@ -301,9 +298,7 @@ def bucketed_flight_join(left: DataFrame, right: DataFrame, buckets: int = 3) ->
     db = job_database(spark, FLIGHTS_DATABASE)
     write_bucketed(left, f"{db}.flights_left", buckets, ["id"], ["id"])
     write_bucketed(right, f"{db}.flights_right", buckets, ["id"], ["id"])
-    joined = _in_flight_order(bucketed_join(spark, f"{db}.flights_left", f"{db}.flights_right", "id"))
-    log.info("bucketed join: %d rows", materialize(joined))
-    return joined
+    return counted(_in_flight_order(bucketed_join(spark, f"{db}.flights_left", f"{db}.flights_right", "id")), "bucketed_flight_join")
 
 
 def typed_json_load(spark: SparkSession, path: str) -> DataFrame:
@@ -338,6 +333,20 @@ FROM flights GROUP BY 1, 2 HAVING count(*) >= 10 AND count_if(CANCELLED = 1) / c
 """
 
 
+def scheduled_flights(rows: DataFrame) -> DataFrame:
+    """Flights that weren't cancelled, with their scheduled departure and
+    arrival as minutes since 1970: ``leaves`` and ``arrives``. An arrival clock
+    below the departure clock means the next day; clocks count as one zone."""
+    def minutes(hhmm: str):
+        return F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100
+
+    taken = rows.where("CANCELLED = 0 and CRS_DEP_TIME is not null and CRS_ARR_TIME is not null")
+    day = F.unix_date("FL_DATE").cast("bigint") * 1440
+    next_day = F.when(minutes("CRS_ARR_TIME") < minutes("CRS_DEP_TIME"), 1440).otherwise(0)
+    return taken.select("id", "ORIGIN", "DEST", (day + minutes("CRS_DEP_TIME")).alias("leaves"),
+                        (day + minutes("CRS_ARR_TIME") + next_day).alias("arrives"))
+
+
 def flight_connections(spark: SparkSession, data_dir: str, shortest: int = 45, longest: int = 180) -> DataFrame:
     """How many onward flights each arriving flight could connect to: those that
     leave its airport ``shortest`` to ``longest`` minutes later for anywhere
@@ -346,14 +355,7 @@ def flight_connections(spark: SparkSession, data_dir: str, shortest: int = 45, l
     Departures are counted per minute first, so no arrival meets single
     flights: the count is all departures of the span less those going back.
     """
-    def minutes(hhmm: str):
-        return F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100
-
-    taken = flights(spark, data_dir).where("CANCELLED = 0 and CRS_DEP_TIME is not null and CRS_ARR_TIME is not null")
-    day = F.unix_date("FL_DATE").cast("bigint") * 1440
-    next_day = F.when(minutes("CRS_ARR_TIME") < minutes("CRS_DEP_TIME"), 1440).otherwise(0)
-    taken = taken.select("id", "ORIGIN", "DEST", (day + minutes("CRS_DEP_TIME")).alias("leaves"),
-                         (day + minutes("CRS_ARR_TIME") + next_day).alias("arrives"))
+    taken = scheduled_flights(flights(spark, data_dir))
     departures = taken.select(F.col("ORIGIN").alias("airport"), F.col("DEST").alias("other"),
                               F.col("leaves").alias("minute"), F.lit(1).alias("n"))
     arrivals = taken.select(F.col("DEST").alias("airport"), F.col("ORIGIN").alias("other"),
@@ -369,8 +371,8 @@ def flight_connections(spark: SparkSession, data_dir: str, shortest: int = 45, l
               .join(per_airport.withColumn("all", following("airport")), ["airport", "minute"])
               .select(F.col("airport").alias("DEST"), F.col("other").alias("ORIGIN"), F.col("minute").alias("arrives"),
                       (F.col("all") - F.col("back")).alias("onward_flights")))
-    return (taken.join(onward, ["DEST", "ORIGIN", "arrives"])
-            .select("id", "DEST", F.timestamp_seconds(F.col("arrives") * 60).alias("arrival"), "onward_flights"))
+    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, int(arrives))")
+    return taken.join(onward, ["DEST", "ORIGIN", "arrives"]).select("id", "DEST", wall_clock.alias("arrival"), "onward_flights")
 
 
 FLIGHT_CONNECTIONS_SQL = """
@@ -386,6 +388,51 @@ GROUP BY 1, 2, 3
 """
 
 
+def route_overlaps(rows: DataFrame) -> DataFrame:
+    """For each flight of ``rows``, how many others are in the air on the same
+    route at the same time (see ``scheduled_flights`` for which count).
+
+    Flights that overlap one are those that left before it arrives, less those
+    that had arrived when it leaves. Both are running counts over the minutes
+    of a route, so no two flights are ever compared, and a busy route costs a
+    task one row per minute.
+    """
+    route = ["ORIGIN", "DEST"]
+    taken = scheduled_flights(rows)
+    events = [taken.select(*route, F.col(at).alias("minute"), *(F.lit(int(kind == at)).alias(kind) for kind in ("leaves", "arrives")),
+                           (F.col("leaves") == F.col("arrives")).cast("int").alias("instant")) for at in ("leaves", "arrives")]
+    minutes = events[0].unionByName(events[1]).groupBy(*route, "minute").agg(*(F.sum(c).alias(c) for c in ("leaves", "arrives", "instant")))
+    running = Window.partitionBy(*route).orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = minutes.select(*route, "minute", (F.sum("leaves").over(running) - F.col("leaves")).alias("left_before"),
+                            F.sum("arrives").over(running).alias("arrived"),
+                            # Each of these stands among the departures and the arrivals of its minute.
+                            (F.col("instant") / 2).cast("bigint").alias("instant"))
+    at_arrival = counts.select(*route, F.col("minute").alias("arrives"), "left_before")
+    at_departure = counts.select(*route, F.col("minute").alias("leaves"), "arrived", "instant")
+    # A flight that takes no time neither leaves before it arrives nor overlaps another such one of its minute.
+    itself = F.when(F.col("leaves") == F.col("arrives"), -F.col("instant")).otherwise(1)
+    overlaps = F.col("left_before") - F.col("arrived") - itself
+    return (taken.join(at_arrival, [*route, "arrives"], "left").join(at_departure, [*route, "leaves"], "left")
+            .select("id", F.coalesce(overlaps, F.lit(0)).alias("overlaps")))
+
+
+def flight_route_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that compete with each other: on one route at the same time."""
+    return route_overlaps(flights(spark, data_dir))
+
+
+FLIGHT_ROUTE_OVERLAPS_SQL = """
+WITH m AS (SELECT id, ORIGIN, DEST, FL_DATE, CRS_DEP_TIME // 100 * 60 + CRS_DEP_TIME % 100 AS d,
+    CRS_ARR_TIME // 100 * 60 + CRS_ARR_TIME % 100 AS a
+  FROM flights WHERE CANCELLED = 0 AND CRS_DEP_TIME IS NOT NULL AND CRS_ARR_TIME IS NOT NULL),
+t AS (SELECT id, ORIGIN, DEST, FL_DATE + to_minutes(d) AS leaves,
+    FL_DATE + to_minutes(a + CASE WHEN a < d THEN 1440 ELSE 0 END) AS arrives FROM m)
+SELECT x.id, count(y.id) AS overlaps
+FROM t x LEFT JOIN t y ON y.ORIGIN = x.ORIGIN AND y.DEST = x.DEST AND y.id <> x.id AND y.leaves < x.arrives AND x.leaves < y.arrives
+GROUP BY 1
+"""
+
+
 def json_field_report(spark: SparkSession, path: str) -> DataFrame:
     """Fields found in JSON Lines whose schema nobody declared, with the type
     that all their values share and the number of records that hold them."""

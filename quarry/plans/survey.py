@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import csv
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import FEMALE_PATTERN, MALE_PATTERN, normalize_gender, register_recode_function
 from quarry.operators.aggregates import count_by
+from quarry.session import shared_path
 from quarry.sources.delimited import parse_delimited
 from quarry.sources.files import load_table, read_csv
 
@@ -29,6 +32,10 @@ ANSWER_COLUMNS = (
     "phys_health_consequence", "coworkers", "supervisor", "mental_health_interview",
     "phys_health_interview", "mental_vs_physical", "obs_consequence")
 
+# Columns of a survey file.
+SURVEY_FILE_SCHEMA = ("response_id BIGINT, Timestamp TIMESTAMP_NTZ, Age BIGINT, Gender STRING, Country STRING, state STRING, "
+                      + ", ".join(f"{c} STRING" for c in ANSWER_COLUMNS) + ", comments STRING")
+
 # Leading columns of a survey line, by position.
 SURVEY_LINE_SCHEMA = ("response_id BIGINT, Timestamp STRING, Age BIGINT, Gender STRING, "
                       "Country STRING, state STRING")
@@ -40,11 +47,11 @@ def count_under_age(survey: DataFrame, age_bound: int = AGE_BOUND) -> DataFrame:
     return count_by(survey, ["Country"], F.col("Age") < age_bound)
 
 
-def country_counts_from_csv(spark: SparkSession, path: str, age_bound: int = AGE_BOUND) -> DataFrame:
-    """The under-age country count from survey CSV files with a header row,
-    column types inferred from the content. Quoted fields may hold commas,
-    doubled quotes and line breaks."""
-    survey = read_csv(spark, path, multiLine="true", escape='"')
+def country_counts_from_csv(spark: SparkSession, path: str, age_bound: int = AGE_BOUND, schema: str | None = None) -> DataFrame:
+    """The under-age country count from survey CSV files with a header row.
+    Column types are those of ``schema``, or inferred from the content. Quoted
+    fields may hold commas, doubled quotes and line breaks."""
+    survey = read_csv(spark, path, schema, multiLine="true", escape='"')
     return count_under_age(survey.select("Country", "Age"), age_bound)
 
 
@@ -274,3 +281,43 @@ s AS (SELECT question, CAST(any_value(n) AS BIGINT) AS respondents, coalesce(sum
 SELECT question, respondents, chi, sqrt(chi / respondents) AS strength,
        CAST(row_number() OVER (ORDER BY sqrt(chi / respondents) DESC, question) AS INTEGER) FROM s
 """
+
+
+def anonymous_answers(survey: DataFrame, smallest: int = 10) -> DataFrame:
+    """Answers that can be published: nobody stands out by age group, gender and
+    country, as at least ``smallest`` respondents share each combination.
+
+    Double submissions count once. Where a combination is rarer, the country
+    becomes 'Other'; what is still rare then is left out. Ids, times, exact
+    ages, states and comments are not published.
+    """
+    once = survey.drop("response_id").distinct()
+    decade = F.floor(F.col("Age") / 10) * 10
+    group = F.when(F.col("Age").between(20, 69), F.concat_ws("-", decade.cast("string"), (decade + 9).cast("string"))).otherwise("other")
+    known = ["age_group", "Gender", "Country"]
+    rows = once.select(group.alias("age_group"), normalize_gender(F.col("Gender")).alias("Gender"), "Country", *ANSWER_COLUMNS)
+    counts = rows.groupBy(*known).agg(F.count(F.lit(1)).alias("n"))
+    shown = counts.withColumn("shown", F.when(F.col("n") >= smallest, F.col("Country")).otherwise("Other"))
+    # Few combinations exist, so their counts are regrouped instead of the answers.
+    total = F.sum("n").over(Window.partitionBy("age_group", "Gender", "shown"))
+    safe = shown.withColumn("total", total).where(F.col("total") >= smallest).select(*(F.col(c).alias(f"_{c}") for c in known), "shown")
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in known))
+    return rows.join(safe, same).select("age_group", "Gender", F.col("shown").alias("Country"), *ANSWER_COLUMNS)
+
+
+def survey_anonymous_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey's answers for publication, written as a table that a rerun
+    replaces, and read back."""
+    path = shared_path(spark, "survey_anonymous_release", data_dir)
+    anonymous_answers(load_table(spark, data_dir, SURVEY)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+_DUCK_ANSWERS = ", ".join(f'"{c}"' for c in ANSWER_COLUMNS)
+SURVEY_ANONYMOUS_RELEASE_SQL = f"""
+WITH o AS (SELECT DISTINCT * EXCLUDE (response_id) FROM survey_responses),
+g AS (SELECT CASE WHEN Age BETWEEN 20 AND 69 THEN (Age // 10 * 10) || '-' || (Age // 10 * 10 + 9) ELSE 'other' END AS age_group,
+    {SURVEY_GENDER_SQL_EXPR} AS label, Country, {_DUCK_ANSWERS} FROM o),
+c AS (SELECT * REPLACE (CASE WHEN count(*) OVER (PARTITION BY age_group, label, Country) >= 10 THEN Country ELSE 'Other' END AS Country) FROM g)
+SELECT * FROM c QUALIFY count(*) OVER (PARTITION BY age_group, label, Country) >= 10
+"""

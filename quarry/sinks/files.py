@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import planned_bytes
+
 # Avro ships inside this Spark build but is not registered under the short
 # name "avro"; the class name always resolves.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
+# Planned size of a bucketed table's files.
+BUCKET_FILE_BYTES = 512 << 20
 
 
 def write_avro(df: DataFrame, path: str) -> None:
@@ -24,15 +28,15 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "j
     Rows are rebalanced on the partition columns first: each folder is written
     by one task, so it holds few files, while adaptive execution splits a
     folder that holds a large share of rows over several tasks instead of
-    one. The number of write tasks is fixed (by default eight per core, at
-    least the shuffle width) rather than derived from the data volume: with
-    many small folders the cost is per file, and coalescing small data into
-    one task would write every folder in sequence.
+    one. There is a write task per core (at least the shuffle width) rather
+    than a number derived from the data volume: with many small folders the
+    cost is per file and per task, and coalescing small data into one task
+    would write every folder in sequence.
     """
     if partitions is None:
         spark = df.sparkSession
         width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(8 * spark.sparkContext.defaultParallelism, width)
+        partitions = max(spark.sparkContext.defaultParallelism, width)
     balanced = df.hint("rebalance", partitions, *by)
     balanced.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
 
@@ -48,13 +52,24 @@ def write_compact(df: DataFrame, path: str, files: int = 1) -> None:
 
 def write_bucketed(df: DataFrame, table: str, buckets: int, by: Sequence[str],
                    sort_by: Sequence[str] | None = None, fmt: str = "parquet",
-                   options: dict[str, str] | None = None) -> None:
+                   options: dict[str, str] | None = None, file_bytes: int = BUCKET_FILE_BYTES) -> None:
     """Save a managed table hashed into ``buckets`` on ``by``, replacing it.
 
-    Tables bucketed alike on a join key join without a shuffle.
+    Tables bucketed alike on a join key join without a shuffle. A bucket
+    planned at more than ``file_bytes`` is written by several tasks, a file
+    each, so the write spreads over the cluster however few the buckets are,
+    and however many rows share a key.
     """
-    # Rows move to the task of their bucket first, so a bucket is one file.
-    writer = df.repartition(buckets, *by).write.mode("overwrite").format(fmt).bucketBy(buckets, *by)
+    size = planned_bytes(df)
+    # The planner gives rows of unknown origin about 2**63 bytes; they count as few.
+    parts = -(-size // (buckets * file_bytes)) if size < 1 << 60 else 1
+    if parts > 1:
+        # The table's own bucket number, so that a task mostly writes to one bucket.
+        bucket = F.pmod(F.hash(*by), F.lit(buckets))
+        df = df.repartition(buckets * parts, bucket, F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+    else:
+        df = df.repartition(buckets, *by)
+    writer = df.write.mode("overwrite").format(fmt).bucketBy(buckets, *by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     for key, value in (options or {}).items():
@@ -87,6 +102,13 @@ def materialize(df: DataFrame) -> int:
     return int(seen.get["rows"])
 
 
+def counted(df: DataFrame, name: str) -> DataFrame:
+    """``df``, counted by whatever run reads it: Spark reports the number of
+    rows as the metric ``rows`` of the observation ``name``, to query listeners
+    and in the run's event log."""
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
 def write_figures(spark: SparkSession, path: str, figures: dict[str, float]) -> None:
     """Keep a job's figures (``name``, ``value``) as a small table beside its
     output, in the folder ``<path>_figures``, replacing earlier ones."""

@@ -1,8 +1,8 @@
 """Readers: files, text lines, catalog tables and literal rows."""
 
 from quarry.sources.files import (from_rows, load_table, read_csv, read_json,
-                                  read_lines, read_parquet, read_table)
+                                  read_lines, read_table)
 from quarry.sources.delimited import csv_fields, parse_delimited
 
 __all__ = ["from_rows", "load_table", "read_csv", "read_json", "read_lines",
-           "read_parquet", "read_table", "csv_fields", "parse_delimited"]
+           "read_table", "csv_fields", "parse_delimited"]

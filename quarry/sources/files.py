@@ -17,11 +17,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read Parquet from files, folders or globs; the schema comes from the footers."""
-    return spark.read.parquet(*paths)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True, date_format: str | None = None,
              mode: str = "PERMISSIVE", **options: str) -> DataFrame:

@@ -203,7 +203,9 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, lateness: str = LA
 def maintain_hourly_traffic(spark: SparkSession, source: str, root: str, lateness: str = LATENESS,
                             files_per_batch: int | None = None) -> DataFrame:
     """Hourly traffic over the log files under ``source``; an hour is written
-    once the watermark (newest time minus ``lateness``) has passed its end."""
+    once the watermark has passed its end. The watermark is the newest time of
+    all batches before the current one, minus ``lateness``: a line as late as
+    that still counts if its hour has not been written."""
     lines = read_stream(spark, source, "value STRING", files_per_batch)
     req = parse_log(lines).where(F.col("ts").isNotNull())
     hourly = (req.withWatermark("ts", lateness).groupBy(F.window("ts", "1 hour").alias("w"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_gender
-from quarry.operators.joins import broadcast_join, bucketed_join, shuffle_join
+from quarry.operators.joins import broadcast_join, bucketed_join, planned_bytes, shuffle_join
 from quarry.plans import flights as fl
 from quarry.plans import flight_feed as ff
 from quarry.session import job_database
@@ -77,6 +77,24 @@ def test_bucketed_join_has_no_exchange(spark, sf001):
     assert spark.table(f"{db}.l").count() == left.count()
 
 
+def test_large_buckets_are_written_by_several_tasks(spark, sf001):
+    df, _, _ = halves(spark, sf001)
+    db = job_database(spark, "quarry_test_db")
+    write_bucketed(df, f"{db}.split", 2, ["ORIGIN"], ["ORIGIN"], file_bytes=planned_bytes(df) // 8)
+    table = spark.table(f"{db}.split")
+    files = [r[0] for r in table.select(F.input_file_name()).distinct().collect()]
+    assert 2 < len(files) <= 16 and same_rows(table.select(*df.columns).collect(), df.collect())
+    assert "Exchange" not in plan_of(table.groupBy("ORIGIN").count())
+
+
+def test_join_rows_are_counted_by_the_run_that_reads_them(spark, sf001):
+    df, left, right = halves(spark, sf001)
+    joined = fl.shuffle_flight_join(left, right)
+    joined.collect()
+    metrics = joined._jdf.queryExecution().observedMetrics()
+    assert metrics.apply("shuffle_flight_join").getLong(0) == df.count()
+
+
 def test_pushdown_and_pruning(spark, sf001):
     df = fl.flights(spark, sf001).where(F.col("OP_CARRIER") == "QZ").select("id")
     plan = df._jdf.queryExecution().executedPlan().toString()
