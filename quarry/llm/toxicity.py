@@ -1,225 +1,241 @@
 """Toxicity of documents, from the most similar labelled examples.
 
-Documents and examples are TF-IDF vectors over all terms (words and word
-beginnings) of the examples; those that tell toxic examples from others weigh
-more. A document's score is the
-vote of its nearest examples by cosine, weighted by similarity and by how many
-labelled documents each example stands for.
-
-Examples lie in blocks of similar vectors. For each term an index keeps the
-largest weight in each block, which bounds the similarity to anything in it;
-blocks that can't reach the nearest examples found so far are skipped, and the
-others compared exactly. Terms that few examples hold are kept as lists of these.
+Documents and examples are TF-IDF vectors of length 1 over all their words. A
+document's score is the vote of its nearest examples by cosine, weighted by
+similarity and by how many labelled documents each example stands for. How rare
+a word is, is judged by half of the examples that aren't toxic: insults are rare
+there. The few words that matter stand among hundreds, so rarity is raised by a
+power.
+
+The examples form an inverted index in blocks: for each word, the largest weight
+in each block and the examples of that block that hold it. The largest weights
+bound the similarity to anything in a block, and only blocks that can reach the
+nearest examples are looked into.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import stage
+from quarry.llm.words import slices, word_hashes
+from quarry.session import discard, stage
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-BEGINNINGS = (4, 6)
 BLOCK = 64
-SHARPNESS = 4
-PRIOR_VOTES = 0.1
-# Chi-squared value that chance exceeds once in a thousand.
-SIGNIFICANT = 10.83
-# Terms that most examples hold, kept as columns; the others are lists.
-COLUMNS = 1000
-ROWS_AT_ONCE = 250
-
-
-def terms(text: str) -> Counter:
-    """How often each word and each beginning of a longer word occurs."""
-    words = Counter(WORD.findall(text.lower()))
-    found = Counter(words)
-    for n in BEGINNINGS:
-        for word, times in words.items():
-            if len(word) > n:
-                found[word[:n] + "*"] += times
-    return found
-
-
-def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = {term for text in batch.column(0) for term in terms(text.as_py() or "")}
-        yield pa.record_batch([pa.array(list(found), pa.string())], ["term"])
-
-
-def _vector_batches(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterator[pa.RecordBatch]:
-    whole = {t: i for i, t in enumerate(vocabulary) if not t.endswith("*")}
-    begun = {n: {t[:-1]: i for i, t in enumerate(vocabulary) if t.endswith("*") and len(t) == n + 1} for n in BEGINNINGS}
-    for batch in batches:
-        places, times = [], []
-        for text in batch.column(1):
-            found: Counter = Counter()
-            for word, n in Counter(WORD.findall((text.as_py() or "").lower())).items():
-                if word in whole:
-                    found[whole[word]] += n
-                for size, starts in begun.items():
-                    if len(word) > size and (i := starts.get(word[:size])) is not None:
-                        found[i] += n
-            places.append(list(found))
-            times.append(list(found.values()))
-        yield pa.record_batch([batch.column(0), pa.array(places, pa.list_(pa.int32())), pa.array(times, pa.list_(pa.int32()))],
-                              ["doc_id", "terms", "times"])
-
-
-def _held_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Documents that hold each term, and at the end the number of documents."""
-    held = np.zeros(size + 1, np.int64)
-    for batch in batches:
-        held[:size] += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
-        held[size] += len(batch)
-    yield pa.record_batch([pa.array(np.arange(size + 1, dtype=np.int32)), pa.array(held)], ["term", "held"])
-
-
-def telling_weights(terms_: pa.ListArray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """For each term the root of chi-squared of its presence and the label if
-    that is significant, else 1."""
-    yes, no = toxic.sum(), (1 - toxic).sum()
-    rows = np.repeat(np.arange(len(terms_)), terms_.value_lengths().to_numpy(zero_copy_only=False))
-    a, b = (np.bincount(terms_.flatten().to_numpy(), side[rows], minlength=size) for side in (toxic, 1 - toxic))
-    strength = ((a * (no - b) - b * (yes - a)) ** 2 * ((yes + no) / max(1, yes * no))
-                / ((a + b) * np.maximum(1, yes + no - a - b)))
-    return np.where((a + b >= 5) & (strength >= SIGNIFICANT), np.sqrt(strength), 1)
-
-
-def _weights(terms_: pa.ListArray, times: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """TF-IDF rows of length 1 as row, term and weight of what isn't zero."""
-    rows = np.repeat(np.arange(len(terms_)), terms_.value_lengths().to_numpy(zero_copy_only=False))
-    at = terms_.flatten().to_numpy()
-    weights = (1 + np.log(times.flatten().to_numpy())) * idf[at]
-    return rows, at, weights / np.sqrt(np.bincount(rows, weights ** 2, minlength=len(terms_)))[rows]
+RARITY_POWER = 4
+# Keeps the score of a text unlike all examples at the share of toxic labels.
+PRIOR_VOTES = 0.01
+
+
+def word_counts(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each text holds each of its words: text, hash of the word, count."""
+    found, first = [], 0
+    # About a megabyte at a time, as hashing takes many times the room of the text.
+    for part in slices([pa.record_batch([texts], ["text"])], 0):
+        hashes, _, _, before = word_hashes(part.column(0), letters_only=True)
+        rows = np.repeat(np.arange(len(part)), np.diff(before))
+        order = np.lexsort((hashes, rows))
+        rows, hashes = rows[order], hashes[order]
+        new = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])]) if len(rows) else np.arange(0)
+        found.append((rows[new] + first, hashes[new], np.diff(np.r_[new, len(rows)])))
+        first += len(part)
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.arange(0), np.arange(0, dtype=np.uint64), np.arange(0))
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in the sorted array ``known``; its length if nowhere."""
+    at = np.searchsorted(known, values)
+    return np.where(np.append(known, 0)[at] == values, at, len(known))
 
 
 class ExampleIndex:
-    """Nearest examples of given vectors, exactly."""
-
-    def __init__(self, vectors: np.ndarray, block: int = BLOCK):
-        order = np.lexsort((-vectors.max(axis=1), vectors.argmax(axis=1))) if vectors.size else np.arange(len(vectors))
-        self.order = order
-        self.blocks = [vectors[order[i:i + block]] for i in range(0, len(order), block)]
-        self.largest = np.array([b.max(axis=0) for b in self.blocks], np.float32).reshape(len(self.blocks), vectors.shape[1])
-
-    def nearest(self, queries: np.ndarray, k: int, more: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Similarities and numbers of the ``k`` nearest examples of each query,
-        nearest first. ``more`` is added to the similarity of each query and
-        example. Places without a similar example have similarity 0."""
-        best, who = np.zeros((len(queries), k), np.float32), np.full((len(queries), k), -1)
-        bounds, start = queries @ self.largest.T, 0
-        if more is not None and self.blocks:
-            more = more[:, self.order]
-            bounds += np.maximum.reduceat(more, np.cumsum([0, *map(len, self.blocks[:-1])]), axis=1)
-        for number, block in enumerate(self.blocks):
-            rows = np.flatnonzero(bounds[:, number] + 1e-5 > np.maximum(best[:, -1], 2e-5))
-            if len(rows):
-                own = queries[rows] @ block.T
-                if more is not None:
-                    own += more[rows, start:start + len(block)]
-                similar = np.hstack([best[rows], own])
-                names = np.hstack([who[rows], np.broadcast_to(self.order[start:start + len(block)], (len(rows), len(block)))])
-                first = np.argsort(-similar, axis=1, kind="stable")[:, :k]
-                best[rows], who[rows] = np.take_along_axis(similar, first, 1), np.take_along_axis(names, first, 1)
-            start += len(block)
-        return best, who
-
-
-class SparseExamples:
-    """Nearest examples of sparse vectors over any number of terms, exactly."""
-
-    def __init__(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, size: int):
-        rows, at, weights = vectors
-        common = np.argsort(-np.bincount(at, minlength=size), kind="stable")[:COLUMNS]
-        self.count, self.width, self.column = count, len(common), np.full(size, -1)
-        self.column[common] = np.arange(len(common))
-        self.index = ExampleIndex(self._columns(vectors, count))
-        rare = np.flatnonzero(self.column[at] < 0)
-        rare = rare[np.argsort(at[rare], kind="stable")]
-        self.starts = np.searchsorted(at[rare], np.arange(size + 1))
-        self.holders, self.weights = rows[rare], weights[rare]
-
-    def _columns(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], count: int) -> np.ndarray:
-        rows, at, weights = vectors
-        out, column = np.zeros((count, self.width), np.float32), self.column[at]
-        out[rows[column >= 0], column[column >= 0]] = weights[column >= 0]
-        return out
-
-    def nearest(self, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], count: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """As ``ExampleIndex.nearest``, for ``count`` vectors."""
-        rows, at, weights = (x[self.column[vectors[1]] < 0] for x in vectors)
-        lengths = self.starts[at + 1] - self.starts[at]
-        held = np.repeat(self.starts[at] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        more = np.bincount(np.repeat(rows, lengths) * self.count + self.holders[held], np.repeat(weights, lengths) * self.weights[held],
-                           minlength=count * self.count).reshape(count, self.count).astype(np.float32)
-        return self.index.nearest(self._columns(vectors, count), k, more)
+    """Nearest labelled examples of a text, exactly."""
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, texts: pa.BinaryArray, ordinary: np.ndarray, block: int = BLOCK):
+        """The examples marked as ``ordinary`` say how rare each word is."""
+        rows, hashes, times = word_counts(texts)
+        self.common, held = np.unique(hashes[ordinary[rows]], return_counts=True)
+        self.rarity = np.append((1 - np.log(held + 1) / np.log(ordinary.sum() + 2)) ** RARITY_POWER, 1)
+        self.words, word = np.unique(hashes, return_inverse=True)
+        weights = self._unit(rows, hashes, times, len(ids))
+
+        # Examples with the same weightiest word lie together, which keeps the bounds of blocks low.
+        heaviest = np.zeros(len(ids), np.int64)
+        by_weight = np.lexsort((weights, rows))
+        heaviest[rows[by_weight]] = word[by_weight]
+        order = np.lexsort((ids, heaviest))
+        self.ids, self.toxic = ids[order], toxic[order]
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+
+        by_word = np.lexsort((place[rows], word))
+        self.example, self.weight, word = place[rows][by_word], weights[by_word], word[by_word]
+        blocks = self.example // block
+        first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (blocks[1:] != blocks[:-1])]) if len(word) else np.arange(0)
+        self.entry_starts = np.r_[first, len(word)]
+        self.entry_block = blocks[first]
+        self.entry_largest = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
+        self.word_entries = np.searchsorted(word[first], np.arange(len(self.words) + 1))
+        self.blocks, self.block = -(-len(ids) // block), block
+
+    def _unit(self, rows: np.ndarray, hashes: np.ndarray, times: np.ndarray, count: int) -> np.ndarray:
+        """TF-IDF weights, scaled so that each of ``count`` rows has length 1."""
+        weights = (1 + np.log(times)) * self.rarity[_places(self.common, hashes)]
+        return weights / np.sqrt(np.bincount(rows, weights ** 2, minlength=count))[rows]
+
+    def vectors(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words of each text that examples hold: number of the first for each
+        text (and the total), word, weight. Other words count in the length."""
+        rows, hashes, times = word_counts(texts)
+        weights, at = self._unit(rows, hashes, times, len(texts)), _places(self.words, hashes)
+        known = at < len(self.words)
+        return np.searchsorted(rows[known], np.arange(len(texts) + 1)), at[known], weights[known]
+
+    def nearest(self, words: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` nearest examples of one vector that share a word with
+        it, and their cosines, nearest first; of equally near ones those with
+        the smallest place in the index."""
+        starts, ends = self.word_entries[words], self.word_entries[words + 1]
+        entries, weights = _ranges(starts, ends), np.repeat(weights, ends - starts)
+        blocks = self.entry_block[entries]
+        bounds = np.bincount(blocks, weights * self.entry_largest[entries], minlength=self.blocks)
+        similar = np.zeros(len(self.ids))
+
+        def look_into(chosen: np.ndarray) -> None:
+            own = chosen[blocks]
+            starts, ends = self.entry_starts[entries[own]], self.entry_starts[entries[own] + 1]
+            held = _ranges(starts, ends)
+            similar[:] += np.bincount(self.example[held], np.repeat(weights[own], ends - starts) * self.weight[held], minlength=len(similar))
+
+        best = np.zeros(self.blocks, bool)
+        best[np.argsort(-bounds, kind="stable")[:-(-count // self.block) + 1]] = True
+        look_into(best)
+        least = np.partition(similar, -count)[-count] if len(similar) > count else 0
+        others = ~best & (bounds > 0) & (bounds >= least - 1e-9)
+        if others.any():
+            look_into(others)
+            least = np.partition(similar, -count)[-count] if len(similar) > count else 0
+        found = np.flatnonzero((similar >= least) & (similar > 0))
+        found = found[np.argsort(-similar[found], kind="stable")][:count]
+        return found, similar[found]
+
+
+class ToxicityModel:
+    """Labelled examples that vote on texts. ``stands_for`` says how many
+    labelled documents an example of each kind (0 and 1) represents.
+
+    The toxic share of the votes is turned into a probability by a logistic
+    curve, fitted to the shares that the examples get from one another. Those
+    that judge the rarity of words stay out of the fit, as their own words count
+    as less rare than those of other texts.
+    """
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, texts: pa.BinaryArray, ordinary: np.ndarray, stands_for: np.ndarray,
+                 neighbours: int):
+        index = ExampleIndex(ids, toxic, texts, ordinary)
+        self.index, self.neighbours = index, neighbours
+        self.votes = stands_for[index.toxic]
+        self.prior = float(self.votes @ index.toxic / self.votes.sum()) if len(ids) else 0.0
+        self.slope, self.shift = 1.0, 0.0
+        if 0 < self.prior < 1:
+            place = np.empty(len(ids), np.int64)
+            place[np.argsort(ids, kind="stable")] = np.argsort(index.ids, kind="stable")
+            shares = np.array([share for share, _ in self._shares(texts, place)])
+            self._fit(shares[~ordinary], toxic[~ordinary], self.votes[place][~ordinary])
+
+    def _shares(self, texts: pa.BinaryArray, itself: np.ndarray | None = None) -> Iterator[tuple[float, np.ndarray]]:
+        """Toxic share of the votes on each text, and its nearest examples."""
+        starts, words, weights = self.index.vectors(texts)
+        for row, (start, end) in enumerate(zip(starts, starts[1:])):
+            if start == end:
+                yield self.prior, np.arange(0)
+                continue
+            found, similar = self.index.nearest(words[start:end], weights[start:end], self.neighbours + (itself is not None))
+            if itself is not None:
+                similar = np.where(found == itself[row], 0, similar)
+            votes = similar * self.votes[found]
+            yield (votes @ self.index.toxic[found] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES), found
+
+    def _fit(self, shares: np.ndarray, toxic: np.ndarray, votes: np.ndarray) -> None:
+        """Newton's method; a slope of 1 and no shift are worth one example."""
+        x, line = np.c_[_odds(shares), np.ones(len(shares))], np.array([1.0, 0.0])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+            step = np.linalg.solve((x * (votes * p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (votes * (toxic - p)) - (line - [1, 0]))
+            line = line + np.clip(step, -1, 1)
+        self.slope, self.shift = line
+
+    def scores(self, texts: pa.BinaryArray) -> tuple[np.ndarray, list[list[int]]]:
+        """Probability that each text is toxic, and its three nearest examples."""
+        shares, found = zip(*self._shares(texts))
+        shares, empty = np.array(shares), np.array([not len(f) for f in found])
+        fitted = 1 / (1 + np.exp(-np.clip(self.slope * _odds(shares) + self.shift, -30, 30)))
+        return np.where(empty | (self.prior in (0, 1)), shares, fitted), [self.index.ids[f[:3]].tolist() for f in found]
+
+
+def _odds(shares: np.ndarray) -> np.ndarray:
+    """Logarithm of the odds, of shares kept a little off 0 and 1."""
+    shares = np.clip(shares, 0.001, 0.999)
+    return np.log(shares / (1 - shares))
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], fitted) -> Iterator[pa.RecordBatch]:
-    index, idf, ids, toxic, weight, neighbours = fitted.value
-    prior = float((toxic * weight).sum() / weight.sum()) if len(toxic) else 0.0
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(start, ROWS_AT_ONCE)
-            similar, who = index.nearest(_weights(part.column(1), part.column(2), idf), len(part), neighbours)
-            votes = similar.astype(float) ** SHARPNESS * np.append(weight, 0)[who]
-            scores = ((votes * np.append(toxic, 0)[who]).sum(1) + PRIOR_VOTES * prior) / (votes.sum(1) + PRIOR_VOTES)
-            evidence = [[int(ids[w]) for w in row[:3] if w >= 0] for row in who]
-            yield pa.record_batch([part.column(0), pa.array(np.clip(scores, 0, 1)), pa.array(evidence, pa.list_(pa.int64()))],
-                                  ["doc_id", "score", "evidence"])
-
-
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, max_examples: int = 4000, neighbours: int = 15) -> DataFrame:
+    for part in slices(batches, 1):
+        scores, evidence = fitted.value.scores(part.column(1))
+        yield pa.record_batch([part.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
+                              ["doc_id", "score", "evidence"])
+
+
+def toxicity_scores(docs: DataFrame, labelled: DataFrame, max_examples: int = 4000, max_example_bytes: int = 1 << 14,
+                    neighbours: int | None = None) -> DataFrame:
     """Score every document of ``docs`` (``doc_id``, ``text``) from 0 to 1.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1) of documents to learn from,
     and their ``doc_id`` as evidence; rows with a null label are left out. At
     most ``max_examples`` of them are kept as examples, half of them toxic,
-    chosen by a hash; each votes for as many as it stands for. Term
-    frequencies come from all of ``docs``.
-
-    Returns ``doc_id``, ``score`` and ``evidence`` (the nearest examples).
-    Null, empty and wholly unlike texts get the share of toxic labels.
+    and half as many more to judge the rarity of words, which vote too. They are
+    chosen by a hash, and those of more than ``max_example_bytes`` left out, so
+    the index that tasks hold is bounded. Each votes for as many as it stands for. The number
+    of ``neighbours`` is by default the root of the number of examples.
+
+    Returns ``doc_id``, ``score`` and ``evidence`` (the nearest examples), a row
+    for each row of ``docs``. Texts may have any length. Null and empty texts,
+    and those that share no word with an example, get the share of toxic labels,
+    or 0 without any labels. Other columns are ignored.
     """
     spark = docs.sparkSession
     labelled = labelled.where("toxic is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text")
+    order = F.xxhash64("doc_id")
+    role = F.when(F.col("toxic") == 1, "toxic").when(F.pmod(order, F.lit(2)) == 0, "clean").otherwise("ordinary").alias("role")
     # Examples are chosen by number alone; only theirs are the texts that move.
-    marked = stage(labelled.select("doc_id", "toxic"), "toxicity-labels")
+    marked = stage(labelled.select("doc_id", "toxic", role), "toxicity-labels")
     sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
-    sides = [marked.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples // 2)
-             for side in (0, 1)]
-    chosen = stage(sides[0].union(sides[1]).select("doc_id"), "toxicity-choice")
-    examples = stage(labelled.join(F.broadcast(chosen), "doc_id", "left_semi"), "toxicity-examples")
-    vocabulary = sorted(r["term"] for r in examples.select("text").mapInArrow(_term_batches, "term string").distinct().collect())
-    to_vector = partial(_vector_batches, vocabulary=vocabulary)
-    schema = "doc_id long, terms array<int>, times array<int>"
-    # Made twice, as the vectors take more room than the texts.
-    vectors = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(to_vector, schema)
-    # Each task counts the documents that hold each term, then the counts are added up.
-    held = vectors.select("terms").mapInArrow(partial(_held_batches, size=len(vocabulary)), "term int, held long")
-    counts = np.zeros(len(vocabulary) + 1)
-    for row in held.groupBy("term").agg(F.sum("held").alias("held")).collect():
-        counts[row["term"]] = row["held"]
-    idf = np.log(1 + counts[-1] / (1 + counts[:-1]))
-    known = (examples.select("doc_id", "text").mapInArrow(to_vector, schema)
-             .join(examples.select("doc_id", "toxic"), "doc_id").orderBy("doc_id").toArrow().combine_chunks())
-    columns = [known.column(i).combine_chunks() for i in range(4)]
-    toxic = columns[3].to_numpy(zero_copy_only=False).astype(float)
-    stands_for = np.array([sizes.get(side, 0) / max(1, (toxic == side).sum()) for side in (0, 1)])[toxic.astype(int)]
-    weight = stands_for / stands_for.mean() if len(toxic) else stands_for
-    idf *= telling_weights(columns[1], toxic, len(idf))
-    index = SparseExamples(_weights(columns[1], columns[2], idf), len(toxic), len(idf))
-    fitted = spark.sparkContext.broadcast((index, idf, columns[0].to_numpy(), toxic, weight, neighbours))
-    return vectors.mapInArrow(partial(_score_batches, fitted=fitted), "doc_id long, score double, evidence array<long>")
+    sides = [marked.where(F.col("role") == side).orderBy(order, "doc_id").limit(max_examples // 2) for side in ("toxic", "clean", "ordinary")]
+    chosen = stage(sides[0].union(sides[1]).union(sides[2]).select("doc_id"), "toxicity-choice")
+    # Nothing is computed before this join, so it can take place where the texts are read.
+    known = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", role, F.col("text").cast("binary"))
+             .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_example_bytes).toArrow().sort_by("doc_id"))
+    discard(marked)
+    discard(chosen)
+    ids, toxic, ordinary = known["doc_id"].to_numpy(), *(pc.equal(known["role"], r).to_numpy() for r in ("toxic", "ordinary"))
+    stands_for = np.array([sizes.get(side, 0) / max(1, (toxic == side).sum()) for side in (0, 1)])
+    texts = pa.concat_arrays(known["text"].chunks or [pa.array([], pa.binary())])
+    model = ToxicityModel(ids, toxic.astype(int), texts, ordinary, stands_for, neighbours or max(1, round(len(ids) ** 0.5)))
+    score = partial(_score_batches, fitted=spark.sparkContext.broadcast(model))
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+            .mapInArrow(score, "doc_id long, score double, evidence array<long>"))
 
 
 def _held_out() -> F.Column:

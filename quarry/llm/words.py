@@ -13,13 +13,16 @@ BASE = 0x9E3779B97F4A7C15 | 5
 
 
 @lru_cache
-def _tables() -> tuple[np.ndarray, np.ndarray]:
+def _tables(letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A random number for each byte, the same for both cases of A-Z, and
-    which bytes are white space."""
+    which bytes lie between words: white space, or all ASCII but letters and
+    digits."""
     values = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
     values[65:91] = values[97:123]
     space = np.zeros(256, bool)
     space[[9, 10, 11, 12, 13, 32]] = True
+    if letters_only:
+        space[[i for i in range(128) if not chr(i).isalnum()]] = True
     return values, space
 
 
@@ -47,16 +50,16 @@ def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mixed((sums[ends] - sums[starts]) * powers(len(values) + 1, inverse=True)[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.BinaryArray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of all texts in turn: hash, first and last byte (from the start of
     the first text), and for each text the number of words before it, with the
     total at the end. White space is ASCII; the case of A-Z doesn't matter;
-    null texts are empty."""
+    null texts are empty. With ``letters_only`` other ASCII signs part words too."""
     texts = texts.fill_null(b"") if texts.null_count else texts
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets -= offsets[0]
-    values, space = _tables()
+    values, space = _tables(letters_only)
     inside = np.concatenate([[False], ~space[data], [False]])
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True

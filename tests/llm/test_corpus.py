@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -186,7 +187,6 @@ def test_token_files_equal_whole_text_encoding(docs, no_docs):
 
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     stored = token_files.write_token_ids(docs, path, end_id=2, parts=3, block_ids=1000, chunk_ids=5000)
     found = {r.doc_id: r for r in token_files.token_positions(stored).collect()}
     for i in sorted(TEXT_OF):
@@ -249,11 +249,38 @@ def test_copy_of_an_example_with_rare_words_is_toxic(spark):
         assert (r.score >= 0.5) == (r.doc_id % 2 == 1) and r.evidence[0] == r.doc_id - 100
 
 
-def test_nearest_examples_are_exact():
-    random_ = np.random.default_rng(0)
-    known, asked = (np.where(random_.random((n, 40)) < 0.1, random_.random((n, 40)), 0).astype(np.float32) for n in (500, 60))
-    similar, _ = toxicity.ExampleIndex(known).nearest(asked, 7)
-    assert np.allclose(similar, -np.sort(-asked @ known.T, axis=1)[:, :7], atol=1e-4)
+@pytest.mark.parametrize("blocks", [4, 64])
+def test_nearest_examples_against_brute_force(blocks):
+    texts = [prose(i, 3 + i % 60) + " mib, MIB!" * (i % 4 == 0) for i in range(300)] + ["", None, prose(1, 5000)]
+    toxic = np.arange(len(texts)) % 3 // 2
+    asked = [*texts[::7], "unseen words only", "mib", None, prose(7, 20_000)]
+    counts = lambda t: Counter(re.findall("[a-z0-9]+", (t or "").lower()))
+    ordinary = np.arange(len(texts)) % 6 == 0
+    held = Counter(w for t, chosen in zip(texts, ordinary) if chosen for w in counts(t))
+    rarity = lambda w: (1 - math.log(held[w] + 1) / math.log(ordinary.sum() + 2)) ** toxicity.RARITY_POWER
+
+    def vector(text):
+        raw = {w: (1 + math.log(n)) * rarity(w) for w, n in counts(text).items()}
+        length = math.sqrt(sum(v * v for v in raw.values()))
+        return {w: v / length for w, v in raw.items()}
+
+    examples = [vector(t) for t in texts]
+    encoded = lambda ts: pa.array([t and t.encode() for t in ts], pa.binary())
+    index = toxicity.ExampleIndex(np.arange(len(texts)), toxic, encoded(texts), ordinary, blocks)
+    starts, words, weights = index.vectors(encoded(asked))
+    for text, start, end in zip(asked, starts, starts[1:]):
+        found, similar = index.nearest(words[start:end], weights[start:end], 9)
+        own = vector(text)
+        cosines = [sum(v * e.get(w, 0) for w, v in own.items()) for e in examples]
+        assert np.allclose(similar, [c for c in sorted(cosines, reverse=True)[:9] if c > 0])
+        assert np.allclose(similar, [cosines[i] for i in index.ids[found]])
+
+
+def test_toxicity_without_labels_or_with_one_kind(spark):
+    rows = spark.createDataFrame([(1, "a b", 0), (1, "a b", 0), (2, None, None)], "doc_id long, text string, toxic int")
+    assert [r.score for r in toxicity.toxicity_scores(rows, rows.limit(0)).collect()] == [0, 0, 0]
+    assert [r.score for r in toxicity.toxicity_scores(rows, rows).collect()] == [0, 0, 0]
+    assert all(r.score > 0.9 for r in toxicity.toxicity_scores(rows, rows.withColumn("toxic", rows.toxic + 1)).collect()[:2])
 
 
 def test_pipeline_keeps_columns(spark, sf001):
