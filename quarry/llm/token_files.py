@@ -11,6 +11,7 @@ number of ids of each. Readers of the index never touch the planes.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -19,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,12 +34,28 @@ CACHED_WORDS = 1_000_000
 SCHEMA = "part int, chunk int, doc_ids array<long>, n_tokens array<long>, planes array<binary>"
 
 
+# Where byte-level tokenizers cut a text before they merge bytes.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+CUT_INTO_WORDS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
+
+def _byte_letters() -> dict[int, int]:
+    """Byte-level vocabularies write printed Latin-1 characters as they are and
+    the other bytes, in order, as the characters from 256 on."""
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printed]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
 class Encoder:
     """A tokenizer that remembers the ids of words.
 
-    Only for byte-level tokenizers whose pre-tokenizer attaches a single space
-    to the word after it: there, a text falls apart before each space that has
-    a printed character on both sides, and the pieces can be encoded alone.
+    Byte-level tokenizers cut a text into words and encode each alone. Their
+    pre-tokenizer attaches a single space to the word after it, so a text can
+    first be cut before each space that has a printed character on both sides;
+    pieces not seen before are cut into words, and new words given to the
+    tokenizer's model. Other tokenizers, and texts that spell out a special
+    token, go to the tokenizer whole.
     """
 
     def __init__(self, model: str, end_id: int):
@@ -45,9 +63,13 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        spec = json.loads(model)
+        self.by_word = not spec.get("normalizer") and CUT_INTO_WORDS.items() <= (spec.get("pre_tokenizer") or {}).items()
+        self.special = [t["content"] for t in spec.get("added_tokens", [])]
+        self.letters = _byte_letters()
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -64,18 +86,27 @@ class Encoder:
                 out[-1] += " " + b
         return out
 
+    def _word(self, word: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        ids = self.words[word] = array("I", [t.id for t in tokens]).tobytes()
+        return ids
+
     def __call__(self, text: str) -> bytes:
         """The text's ids, the end id included, as little-endian 32-bit integers."""
+        if not self.by_word or any(token in text for token in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + self.end
         pieces = self.pieces(text) if text else []
         found = list(map(self.known.get, pieces))
         if None in found:
-            new = list(dict.fromkeys(p for p, ids in zip(pieces, found) if ids is None))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {p: array("I", e.ids).tobytes() for p, e in zip(new, encoded)}
-            found = [fresh[p] if ids is None else ids for p, ids in zip(pieces, found)]
-            if len(self.known) + len(fresh) > CACHED_WORDS:
+            if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            self.known |= fresh
+                self.words.clear()
+            for i, piece in enumerate(pieces):
+                if found[i] is None:
+                    ids = self.known.get(piece)
+                    if ids is None:
+                        ids = self.known[piece] = b"".join([self.words.get(w) or self._word(w) for w in WORDS.findall(piece)])
+                    found[i] = ids
         return b"".join(found) + self.end
 
 
