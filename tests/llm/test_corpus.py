@@ -17,7 +17,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from quarry.llm import (components, embeddings, language_model, licenses, minhash, mixing, passages, pieces, simhash,
+from quarry.llm import (blocks, components, embeddings, language_model, licenses, minhash, mixing, passages, pieces, simhash,
                         token_files, toxicity)
 
 VOCABULARY = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so") for b in ("na", "ber", "dil", "fop", "gush", "wen", "x")]
@@ -117,6 +117,23 @@ def test_embeddings_against_brute_force(spark):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_embeddings_of_many_lengths_and_in_large_cells(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "block_pairs", lambda *args: blocks.block_pairs(*args, block_rows=7))
+    random_ = np.random.default_rng(5)
+    rows = []
+    for dims in range(2, 60):
+        base = random_.normal(size=dims)
+        rows += [(dims * 10 + i, (base + random_.normal(size=dims) * 0.02 * i).tolist(), "x") for i in range(4)]
+    base = random_.normal(size=64)
+    rows += [(1000 + i, ((base + random_.normal(size=64) * 0.15) * 1e200).tolist(), "x") for i in range(60)]
+    unit = {i: np.array(v) / max(v) / np.linalg.norm(np.array(v) / max(v)) for i, v, _ in rows}
+    links = [(a, b) for a in unit for b in unit if a != b and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.98]
+    label, count = groups(list(unit), links), Counter(a for a, _ in links)
+    assert 0 < count[1000] < 59
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {i: (count[i], label[i]) for i in label}
+
+
 def test_minhash_likeness(spark, docs):
     sets = {i: {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if (w := words_of(t)) else set() for i, t in TEXT_OF.items()}
     table = docs.select("doc_id", minhash.fingerprint(docs["text"]).alias("f"))
