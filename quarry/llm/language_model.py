@@ -2,8 +2,8 @@
 
 The model is a table of word-pair counts and one of word counts. A word after
 its predecessor scores the share of the predecessor's occurrences that it
-follows; if the pair is too rare to be in the table, it scores 0.4 times the
-word's share of all words ("stupid backoff"). Documents are exploded into pairs,
+follows; without a predecessor, or if the pair is too rare for the table, it
+scores 0.4 times the word's share of all words ("stupid backoff"). Documents are exploded into pairs,
 which are joined to the tables by hash and summed per document. The hashes are
 worked through in several passes, so that temporary files stay small.
 """
@@ -53,11 +53,11 @@ def _count_batches(batches: Iterator[pa.RecordBatch], by: str, part: int = 0, pa
         yield pa.record_batch([columns[name] for name in names], names)
 
 
-def backoff_scores(docs: DataFrame, min_pair_count: int = 2, passes: int = 3) -> DataFrame:
+def backoff_scores(docs: DataFrame, min_pair_count: int = 1, passes: int = 3) -> DataFrame:
     """Score every document of ``docs`` (``doc_id``, ``text``).
 
-    Counts come from all of ``docs``; pairs seen fewer than ``min_pair_count``
-    times are left out of the table. Returns ``doc_id``, ``n_words`` and
+    Counts come from all of ``docs``, and all of them are used unless
+    ``min_pair_count`` leaves out pairs seen less often. Returns ``doc_id``, ``n_words`` and
     ``score``, the mean natural logarithm per word (higher: more usual), null
     for null texts and those without words. Rows with an equal ``doc_id``
     should be made distinct before; other columns are ignored.

@@ -6,7 +6,7 @@ it, up to the target. The streams are cut into blocks of equal size, and the
 blocks are dealt to output shards by a splitting tree: from the root down, half
 of a node's shards get a random draw, without replacement, of the node's blocks
 of each source, so every shard gets an exact number of blocks and about the
-right mix. Within a shard, blocks are shuffled.
+right mix. Within a shard, the documents of all its blocks are shuffled.
 """
 
 from __future__ import annotations
@@ -69,21 +69,28 @@ def shard_quotas(blocks: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return np.array(split(blocks.astype(np.int64), 0, shards))
 
 
+def _row_number(text_hash: Column) -> Column:
+    """Tells rows with an equal ``doc_id`` apart, from 1; equal rows are interchangeable."""
+    return F.row_number().over(Window.partitionBy("doc_id").orderBy("source", text_hash))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3, shards: int = 64,
                 block_words: int = 100_000, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Choose what a mix of ``docs`` (``doc_id``, ``source``, ``text``) takes.
 
-    Returns two tables. The first has ``doc_id``, ``source``, ``size``,
-    ``source_size`` and ``target`` of every row. The second lists what the mix
-    takes: ``doc_id``, ``repeat`` (from 0), ``first_word`` and ``n_words`` of
-    the document, the ``shard`` it goes to, and its ``place`` there, by which a
-    shard is sorted. A document is cut only where a block or a source's target
-    ends. Documents without words are never taken; repeated rows count apart if
-    their ``doc_id`` differs. There may be at most ``MAX_SOURCES`` sources.
+    Returns two tables. The first has ``doc_id``, ``copy``, ``source``, ``size``,
+    ``source_size`` and ``target`` of every row; ``copy`` numbers the rows with an
+    equal ``doc_id``, each of which is a document of its own. The second lists
+    what the mix takes: ``doc_id``, ``copy``, ``repeat`` (from 0), ``first_word``
+    and ``n_words`` of the document, the ``shard`` it goes to, and its ``place``
+    there, by which a shard is sorted. A document is cut only where a block or a
+    source's target ends. Documents without words are never taken, and an empty
+    table gives two empty ones. There may be at most ``MAX_SOURCES`` sources.
     """
     spark = docs.sparkSession
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                        F.xxhash64("doc_id", F.lit(seed)).alias("at"))
+    sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+             .withColumn("copy", _row_number(F.col("text_hash"))).drop("text_hash")
+             .withColumn("at", F.xxhash64("doc_id", F.when(F.col("copy") > 1, F.col("copy")), F.lit(seed))))
     # Four steps below read the sizes; the texts are read once.
     sized = stage(sized.withColumn("slice", F.pmod("at", F.lit(SLICES))), "document-sizes")
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -102,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     described = sized.join(F.broadcast(targets), same(sized, targets)).drop(targets["source"])
     placed = described.where("size > 0").join(slices, same(described, slices) & (described["slice"] == slices["slice"])).drop(slices["source"]).drop(slices["slice"])
-    within = Window.partitionBy("source", "slice").orderBy("at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy("at", "doc_id", "copy").rowsBetween(Window.unboundedPreceding, -1)
     taken = (placed.withColumn("start", F.col("slice_start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
              .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats))))
              .withColumn("start", F.col("start") + F.col("repeat") * F.col("source_size"))
@@ -111,18 +118,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
              .withColumn("from", F.greatest("start", F.col("block") * block_words))
              .withColumn("n_words", F.least("end", (F.col("block") + 1) * block_words) - F.col("from")))
     taken = taken.join(F.broadcast(dealt), "source_no").select(
-        "doc_id", "repeat", (F.col("from") - F.col("start")).alias("first_word"), "n_words",
+        "doc_id", "copy", "repeat", (F.col("from") - F.col("start")).alias("first_word"), "n_words",
         F.size(F.filter("shard_ends", lambda e: e <= F.col("block"))).alias("shard"),
-        F.struct(F.xxhash64("source_no", "block", F.lit(seed)).alias("block"), F.col("from").alias("word")).alias("place"))
-    return described.select("doc_id", "source", "size", "source_size", "target"), taken
+        F.struct(F.xxhash64("source_no", "from", F.lit(seed)).alias("drawn"), F.xxhash64("source_no", "block", F.lit(seed)).alias("block"),
+                 F.col("from").alias("word")).alias("place"))
+    return described.select("doc_id", "copy", "source", "size", "source_size", "target"), taken
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes. Sources weigh
     5, 2 and 1 in turn; no document is taken more than three times."""
     docs, taken = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), weights=(5, 2, 1), max_repeats=3)
-    words = taken.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
-    return docs.join(words, "doc_id", "left").select("doc_id", "size", "source_size", "target",
+    words = taken.groupBy("doc_id", "copy").agg(F.sum("n_words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
+    return docs.join(words, ["doc_id", "copy"], "left").select("doc_id", "size", "source_size", "target",
                                                      F.coalesce("taken", F.lit(0)).alias("taken"), "shards")
 
 
@@ -134,14 +142,19 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     single spaces; ``n_chars``, if there is one, follows the text.
     """
     described, taken = mix_sources(docs, **options)
-    parts = taken.groupBy("doc_id", "repeat").agg(
+    parts = taken.groupBy("doc_id", "copy", "repeat").agg(
         F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"), F.min(F.struct("shard", "place")).alias("to"))
-    sizes = described.select("doc_id", "size")
-    rows = docs.join(parts.join(sizes, "doc_id"), "doc_id")
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.col("n_words") < F.col("size")
-    rows = rows.withColumn("text", F.when(cut, F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int")), " "))
-                           .otherwise(F.col("text")))
+    parts = (parts.join(described.select("doc_id", "copy", "size"), ["doc_id", "copy"])
+             .groupBy("doc_id").agg(F.collect_list(F.struct("copy", "first_word", "n_words", "size", "to")).alias("parts")))
+    # The documents' own columns stay in a struct, where their names can't clash.
+    rows = (docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
+            .withColumn("copy", _row_number(F.col("text_hash"))).join(parts, "doc_id")
+            .select("doc", F.explode(F.filter("parts", lambda part: part["copy"] == F.col("copy"))).alias("part")))
+    words = F.regexp_extract_all("doc.text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    cut = F.col("part.n_words") < F.col("part.size")
+    text = F.when(cut, F.array_join(F.slice(words, F.col("part.first_word").cast("int") + 1, F.col("part.n_words").cast("int")), " ")).otherwise(F.col("doc.text"))
+    rows = rows.select("part.to", "doc", text.alias("text"), cut.alias("cut")).withColumn("doc", F.col("doc").withField("text", F.col("text")))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(cut, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return rows.repartition("to.shard").sortWithinPartitions("to").select(*docs.columns)
+        n_chars = F.when(F.col("cut"), F.char_length("text")).otherwise(F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType)
+        rows = rows.withColumn("doc", F.col("doc").withField("n_chars", n_chars))
+    return rows.select("to", "doc").repartition("to.shard").sortWithinPartitions("to").select("doc.*")

@@ -169,11 +169,13 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     starts = F.concat(F.array(F.lit(0)), gaps["last_byte"])
     ends = F.concat(gaps["first_byte"], F.array(F.octet_length("text")))
     left = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(raw, a + 1, b - a).cast("string")), "")
-    cut = (docs.join(removed, docs["doc_id"] == removed["removed_from"], "left")
-           .withColumn("text", F.when(gaps.isNull(), F.col("text")).otherwise(left)))
+    # The documents' own columns stay in a struct, where their names can't clash.
+    cut = (docs.select("doc_id", "text", F.struct("*").alias("doc")).join(removed, F.col("doc_id") == F.col("removed_from"), "left")
+           .select("gaps", F.col("doc").withField("text", F.when(gaps.isNull(), F.col("text")).otherwise(left)).alias("doc")))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(gaps.isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+        n_chars = F.when(gaps.isNull(), F.col("doc.n_chars")).otherwise(F.char_length("doc.text")).cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("doc", F.col("doc").withField("n_chars", n_chars))
+    return cut.select("doc.*")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

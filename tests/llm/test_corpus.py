@@ -151,18 +151,19 @@ def test_next_row_in_ranges(docs):
     assert {i: t or "" for i, t in found.items()} == {a: TEXT_OF[b] for a, b in zip(ids, ids[1:] + ids[:1])}
 
 
-def test_word_pair_scores_against_brute_force(docs, no_docs):
+@pytest.mark.parametrize("rarest", [1, 2])
+def test_word_pair_scores_against_brute_force(docs, no_docs, rarest):
     lines = {i: words_of(re.sub("[A-Z]", lambda m: m[0].lower(), t)) for i, t in TEXT_OF.items()}
     words = Counter(w for line in lines.values() for w in line)
     pairs = Counter(p for line in lines.values() for p in zip(line, line[1:]))
     total = sum(words.values())
 
     def score(line):
-        logs = [math.log(pairs[a, b] / words[a]) if a is not None and pairs[a, b] > 1 else math.log(0.4 * words[b] / total)
+        logs = [math.log(pairs[a, b] / words[a]) if a is not None and pairs[a, b] >= rarest else math.log(0.4 * words[b] / total)
                 for a, b in zip([None, *line], line)]
         return sum(logs) / len(logs) if logs else None
 
-    for r in language_model.backoff_scores(docs, passes=3).collect():
+    for r in language_model.backoff_scores(docs, passes=3, **({} if rarest == 1 else {"min_pair_count": rarest})).collect():
         assert r.n_words == len(lines[r.doc_id]) and r.score == pytest.approx(score(lines[r.doc_id]), abs=1e-4)
     assert language_model.backoff_scores(no_docs).count() == 0
 
@@ -193,6 +194,41 @@ def test_mix_meets_targets(docs, no_docs):
     assert mixing.mix_sources(no_docs)[1].count() == 0
 
 
+def test_mix_targets_against_stepwise_sharing(spark):
+    sizes = {"a": 10, "b": 1000, "c": 900, "d": 40, None: 2000}
+    weights = dict(zip(sizes, [5, 2, 1, 5, 2]))
+    expected, rest, words = {}, set(sizes), sum(sizes.values())
+    while rest:
+        share = {s: words * weights[s] / sum(weights[r] for r in rest) for s in rest}
+        full = {s for s in rest if share[s] > 3 * sizes[s]}
+        expected |= {s: 3 * sizes[s] for s in full} if full else share
+        words -= sum(3 * sizes[s] for s in full)
+        rest = rest - full if full else set()
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), (5, 2, 1), 3)
+    assert {r.source: r.target for r in found.collect()} == pytest.approx(expected)
+
+
+def test_mix_of_repeated_rows_and_clashing_names(spark):
+    names = ["size", "copy", "repeat", "parts", "part", "doc", "to", "cut", "gaps", "removed_from", "text_hash"]
+    texts = [(1, "a b c"), (1, "d e f"), (1, "d e f"), (2, None), (3, "g " * 50), (4, "")]
+    rows = [(i, t, "s", len(t or ""), *names) for i, t in texts]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, " + ", ".join(f"{n} string" for n in names))
+    sizes, taken = mixing.mix_sources(table, shards=2, block_words=7)
+    words = Counter()
+    for p in taken.collect():
+        words[p.doc_id, p.copy] += p.n_words
+    assert {(r.doc_id, r.copy): r["size"] for r in sizes.collect()} == {(1, 1): 3, (1, 2): 3, (1, 3): 3, (2, 1): 0, (3, 1): 50, (4, 1): 0}
+    assert words == {(1, 1): 3, (1, 2): 3, (1, 3): 3, (3, 1): 50}
+    mixed = mixing.mixed_texts(table, shards=2, block_words=7)
+    assert mixed.schema.simpleString() == table.schema.simpleString()
+    assert sorted(mixed.collect()) == sorted(r for r in table.collect() if (r.text or "").strip())
+    assert mixing.mixed_texts(table.limit(0)).count() == 0
+    passage = spark.createDataFrame([(3, 0, 1, 0, 2, False, 1)], passages.PASSAGES)
+    cut = passages.without_passages(table, passage)
+    assert cut.columns == table.columns
+    assert {(r.doc_id, r.text, r.n_chars) for r in cut.collect()} == {(i, t if i != 3 else t[2:], len(t or "") - 2 * (i == 3)) for i, t in texts}
+
+
 def test_pieces_round_trip(docs, no_docs):
     found = pieces.encode_pieces(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect()
     assert {r.doc_id: r.restored for r in found} == {i: "▁" not in t for i, t in TEXT_OF.items()}
