@@ -30,7 +30,8 @@ def paired_blocks(rows: DataFrame, key: str, spread: Column, block_rows: int = 1
              .agg(F.count(F.lit(1)).alias("_n"), (F.lit(True) if having is None else having).alias("_ok"))
              .where("_n > 1 and _ok").select(key, F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks")))
     own = F.pmod(spread, F.col("_blocks")).cast("int")
-    dealt = (rows.join(sizes, key)
+    # Spark plans exploded rows at the size they had before, and would send them all through the driver.
+    dealt = (rows.join(sizes.hint("merge"), key)
              .select(key, payload.alias("row"), own.alias("own"),
                      F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("other"))
              .select(key, "row", (F.col("own") > F.col("other")).alias("high"),

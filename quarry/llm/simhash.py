@@ -114,7 +114,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     groups = components(pairs.mapInArrow(partial(_link_batches, max_bits=max_bits), "a long, b long"))
     grouped = (nodes.join(groups, "node", "left")
                .select("bits", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(grouped, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(grouped.hint("merge"), "bits").select("doc_id", "bits", "component_id")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import (blocks, components, embeddings, language_model, licenses, minhash, mixing, passages, pieces, simhash,
@@ -101,6 +102,14 @@ def test_simhash_finds_every_link(spark, max_bits, monkeypatch):
 paired = simhash.paired_blocks
 
 
+def test_exploded_rows_stay_off_the_driver(spark):
+    # Few enough fingerprints to be sent to every task, but not their signatures.
+    prints = spark.range(1000).select(F.xxhash64("id").alias("bits"), F.col("id").alias("node"))
+    pairs = blocks.paired_blocks(simhash._signatures(prints, 3), "signature", F.xxhash64("bits"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_embeddings_against_brute_force(spark):
     random_ = np.random.default_rng(3)
     base = random_.normal(size=(12, 10))
