@@ -279,7 +279,7 @@ def _in_flight_order(joined: DataFrame) -> DataFrame:
 
 def broadcast_flight_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two column halves of flight records on ``id``, copying the right
-    half to every task (when its size allows) so the left half stays in
+    half to every task (in slices if it is large) so the left half stays in
     place; the run that reads the result
     counts its rows (see ``quarry.sinks.files.counted``)."""
     return counted(_in_flight_order(broadcast_join(left, right, "id")), "broadcast_flight_join")

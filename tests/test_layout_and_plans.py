@@ -42,6 +42,14 @@ def test_broadcast_beyond_bound_is_an_error(spark, sf001):
         broadcast_join(left, right, "id", max_bytes=10)
 
 
+def test_large_side_is_broadcast_in_slices(spark):
+    left = spark.createDataFrame([(i % 50 if i % 7 else None, i) for i in range(200)], "id int, x int")
+    right = spark.range(150).selectExpr("if(id % 9 = 0, null, id % 60) AS id", "concat('text ', id) AS x")
+    joined = broadcast_join(left, right, "id", slice_bytes=2000)
+    assert "BroadcastExchange" not in plan_of(joined) and joined.columns == ["id", "x", "x"]
+    assert same_rows(joined.collect(), shuffle_join(left, right, "id").collect())
+
+
 def test_feed_fields_of_any_length(spark):
     # Made-up lines: a long quoted city, closed and left open, a quoted empty number, a carriage return at the end.
     line = '1/2/2000,AA,1,AAA,"{}",BBB,"B, ST",900,901,1000,5,1010,1005,0,{}'
