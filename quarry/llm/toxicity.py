@@ -7,10 +7,11 @@ a word is, is judged by half of the examples that aren't toxic: insults are rare
 there. The few words that matter stand among hundreds, so rarity is raised by a
 power.
 
-The examples form an inverted index in blocks: for each word, the largest weight
-in each block and the examples of that block that hold it. The largest weights
-bound the similarity to anything in a block, and only blocks that can reach the
-nearest examples are looked into.
+The examples form an inverted index. Rarer words list the examples that hold
+them, and are summed up first. The commonest words, which most examples hold and
+which weigh little, have a table with the largest weight in each block of
+examples. These bound what they can add, and are looked up only for examples
+that can still be among the nearest.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from quarry.llm.words import slices, word_hashes
 from quarry.session import discard, stage
 
 BLOCK = 64
+# More of them shorten the lists of examples, but loosen the bounds.
+COMMON_WORDS = 256
 RARITY_POWER = 4
 # Keeps the score of a text unlike all examples at the share of toxic labels.
 PRIOR_VOTES = 0.01
@@ -80,15 +83,19 @@ class ExampleIndex:
         place = np.empty(len(ids), np.int64)
         place[order] = np.arange(len(ids))
 
-        by_word = np.lexsort((place[rows], word))
-        self.example, self.weight, word = place[rows][by_word], weights[by_word], word[by_word]
-        blocks = self.example // block
-        first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (blocks[1:] != blocks[:-1])]) if len(word) else np.arange(0)
-        self.entry_starts = np.r_[first, len(word)]
-        self.entry_block = blocks[first]
-        self.entry_largest = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
-        self.word_entries = np.searchsorted(word[first], np.arange(len(self.words) + 1))
-        self.blocks, self.block = -(-len(ids) // block), block
+        # The commonest words have a table of weights, the others lists of the examples that hold them.
+        held = np.bincount(word, minlength=len(self.words))
+        common = np.argsort(-held, kind="stable")[:COMMON_WORDS]
+        self.column = np.full(len(self.words), -1)
+        self.column[common] = np.arange(len(common))
+        self.block, blocks = block, -(-len(ids) // block)
+        self.table = np.zeros((blocks * block, len(common)))
+        listed = self.column[word] < 0
+        self.table[place[rows[~listed]], self.column[word[~listed]]] = weights[~listed]
+        self.largest = self.table.reshape(blocks, block, len(common)).max(axis=1).T.copy()
+        by_word = np.flatnonzero(listed)[np.lexsort((place[rows[listed]], word[listed]))]
+        self.example, self.weight = place[rows][by_word], weights[by_word]
+        self.word_starts = np.searchsorted(word[by_word], np.arange(len(self.words) + 1))
 
     def _unit(self, rows: np.ndarray, hashes: np.ndarray, times: np.ndarray, count: int) -> np.ndarray:
         """TF-IDF weights, scaled so that each of ``count`` rows has length 1."""
@@ -107,29 +114,19 @@ class ExampleIndex:
         """The ``count`` nearest examples of one vector that share a word with
         it, and their cosines, nearest first; of equally near ones those with
         the smallest place in the index."""
-        starts, ends = self.word_entries[words], self.word_entries[words + 1]
-        entries, weights = _ranges(starts, ends), np.repeat(weights, ends - starts)
-        blocks = self.entry_block[entries]
-        bounds = np.bincount(blocks, weights * self.entry_largest[entries], minlength=self.blocks)
-        similar = np.zeros(len(self.ids))
-
-        def look_into(chosen: np.ndarray) -> None:
-            own = chosen[blocks]
-            starts, ends = self.entry_starts[entries[own]], self.entry_starts[entries[own] + 1]
-            held = _ranges(starts, ends)
-            similar[:] += np.bincount(self.example[held], np.repeat(weights[own], ends - starts) * self.weight[held], minlength=len(similar))
-
-        best = np.zeros(self.blocks, bool)
-        best[np.argsort(-bounds, kind="stable")[:-(-count // self.block) + 1]] = True
-        look_into(best)
+        starts, ends = self.word_starts[words], self.word_starts[words + 1]
+        held = _ranges(starts, ends)
+        similar = np.bincount(self.example[held], np.repeat(weights, ends - starts) * self.weight[held], minlength=len(self.table))
+        columns = self.column[words]
+        columns, weights = columns[columns >= 0], weights[columns >= 0]
+        # What common words add to any example of a block is bounded by their largest weights there.
+        reach = (similar.reshape(-1, self.block) + (weights @ self.largest[columns])[:, None]).ravel()
         least = np.partition(similar, -count)[-count] if len(similar) > count else 0
-        others = ~best & (bounds > 0) & (bounds >= least - 1e-9)
-        if others.any():
-            look_into(others)
-            least = np.partition(similar, -count)[-count] if len(similar) > count else 0
-        found = np.flatnonzero((similar >= least) & (similar > 0))
+        near = np.flatnonzero((reach > 0) & (reach >= least - 1e-9))
+        similar = similar[near] + (self.table[near[:, None], columns] * weights).sum(axis=1)
+        found = np.flatnonzero(similar > 0)
         found = found[np.argsort(-similar[found], kind="stable")][:count]
-        return found, similar[found]
+        return near[found], similar[found]
 
 
 class ToxicityModel:

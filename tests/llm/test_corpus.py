@@ -338,6 +338,14 @@ def test_nearest_examples_against_brute_force(blocks):
         assert np.allclose(similar, [cosines[i] for i in index.ids[found]])
 
 
+def test_words_of_most_examples_are_not_listed():
+    texts = pa.array([f"{' '.join(VOCABULARY)} {prose(i, 9)}".encode() for i in range(200)], pa.binary())
+    index = toxicity.ExampleIndex(np.arange(200), np.arange(200) % 2, texts, np.arange(200) % 3 == 0)
+    assert len(index.example) <= 200 * 9
+    starts, words, weights = index.vectors(texts[7:8])
+    assert index.ids[index.nearest(words, weights, 5)[0][0]] == 7
+
+
 def test_toxicity_without_labels_or_with_one_kind(spark):
     rows = spark.createDataFrame([(1, "a b", 0), (1, "a b", 0), (2, None, None)], "doc_id long, text string, toxic int")
     assert [r.score for r in toxicity.toxicity_scores(rows, rows.limit(0)).collect()] == [0, 0, 0]
