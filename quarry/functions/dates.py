stock_code_sales_trend: read each invoice date with one pattern

Symptom: stock_code_sales_trend took 5864 task seconds per input GB (JVM CPU 5590, GC 88), nearly all in the scan of the invoice lines.
Evidence: day_month_year named its text over a dozen times, each with its own regular expression. Spark repeats the whole expression in every filter on the date, so one line ran about a hundred of them.
Fix: day_month_year takes the date out of the text with one pattern and parses it once. It accepts and refuses the same texts as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 926 -> 209 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 78 -> 12 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 4547 -> 421 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 282 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 925 -> 201 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 79 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -16,6 +16,8 @@ INVOICE_DATE_FORMAT = "dd-MM-yyyy H.mm"
 INVOICE_DATE_LOOSE_FORMAT = "d-M-yyyy H.mm"
 # Month-first dates as flight files carry them, e.g. '4/5/2000' or '04/05/2000'.
 MONTH_FIRST_FORMAT = "M/d/y"
+# A leading day-month-year token with up to nine digits a part and a year from 1 to 9999.
+_DAY_MONTH_YEAR = r"^\s*([0-9]{1,9}-[0-9]{1,9}-(?=0*[1-9])0{0,5}[0-9]{1,4})(?!\S)"
 
 
 def parse_date(text: Column, pattern: str, strict: bool = False) -> Column:
@@ -34,17 +36,11 @@ def day_month_year(text: Column) -> Column:
     day-month-year with '-' between the parts, padding optional.
 
     '01-01-2010 9.00', '1-1-2010' and '01-01-2010' all give 2010-01-01. Anything
-    else, impossible dates such as '31-02-2011' included, gives null.
+    else, impossible dates such as '31-02-2011' included, gives null. The text
+    is read once: filters on the date repeat this expression for every line.
     """
-    token = F.regexp_extract(text, r"^\s*(\S+)", 1)
-    parts = F.split(token, "-")
-    well_formed = token.rlike(r"^[0-9]{1,9}-[0-9]{1,9}-[0-9]{1,9}$")
-    day = F.get(parts, 0).try_cast("int")
-    month = F.get(parts, 1).try_cast("int")
-    year = F.get(parts, 2).try_cast("int")
-    in_range = (year.between(1, 9999) & month.between(1, 12) & day.between(1, 31))
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(well_formed & in_range, F.try_to_date(iso, "yyyy-MM-dd"))
+    date = F.get(F.regexp_extract_all(text, F.lit(_DAY_MONTH_YEAR), F.lit(1)), F.lit(0))
+    return F.try_to_date(date, "d-M-y")
 
 
 def iso_week(date: Column) -> Column:

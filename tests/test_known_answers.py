@@ -73,12 +73,18 @@ def test_strict_dates_raise(spark):
 @pytest.mark.parametrize("text,week", [
     ("01-01-2010 9.00", 53), ("1-12-2010", 48), ("06-12-2010 8.26", 49), ("31-02-2011", None),
     ("2010-12-01 08:26", None), ("", None), (None, None), ("garbage", None), ("1-1-0", None),
+    (" \t000000001-000000012-000002010 x", 48), ("0000000001-12-2010", None), ("1-12-10000", None), ("1-12-2010x", None), ("1-12-2010-1", None),
 ])
 def test_week_from_text(spark, text, week):
     df = spark.createDataFrame([(text,)], "d string")
     assert df.select(iso_week(day_month_year(F.col("d")))).first()[0] == week
 
 
+def test_day_month_year_reads_its_text_once(spark):
+    df = spark.createDataFrame([("1-12-2010",)], "day_text string").select(day_month_year(F.col("day_text")).alias("day"))
+    assert df._jdf.queryExecution().analyzed().expressions().mkString().count("day_text") == 1
+
+
 def test_rounding_follows_the_sum(spark):
     df = spark.createDataFrame([("1", "X", 1, 0.004)] * 3, "InvoiceNo string, Country string, Quantity int, UnitPrice double")
     assert invoice_value_by_invoice(df).first()["InvoiceValue"] == 0.01
