@@ -69,13 +69,22 @@ def backoff_scores(docs: DataFrame, min_pair_count: int = 1, passes: int = 3) ->
 
     words = stage(counted("word").groupBy("word").agg(F.sum("times").alias("count")), "word-counts")
     total = words.agg(F.sum("count")).first()[0] or 0
-    known = (F.col("pair_count") >= min_pair_count) & (F.col("previous") != 0)
+    follows = F.col("previous") != 0
+    # A pair has one predecessor and one word, so any aggregate keeps them.
+    pair_count, kept = F.sum("times").alias("pair_count"), lambda *names: [F.max(name).alias(name) for name in names]
     sums = []
     for part in range(passes):
-        counts = counted("pair", part).groupBy("pair").agg(F.sum("times").alias("pair_count"), F.first("previous").alias("previous"), F.first("word").alias("own"))
+        pairs = counted("pair", part)
+        if min_pair_count <= 1:
+            # Whether a pair is scored by its predecessor doesn't depend on its count, so only the word that counts is sent.
+            counts = (pairs.select("pair", "times", follows.alias("known"), F.when(follows, F.col("previous")).otherwise(F.col("word")).alias("word"))
+                      .groupBy("pair").agg(pair_count, *kept("known", "word")))
+        else:
+            known = follows & (F.col("pair_count") >= min_pair_count)
+            counts = (pairs.groupBy("pair").agg(pair_count, *kept("previous", "word"))
+                      .select("pair", "pair_count", known.alias("known"), F.when(known, F.col("previous")).otherwise(F.col("word")).alias("word")))
         score = F.when(F.col("known"), F.log(F.col("pair_count") / F.col("count"))).otherwise(F.log(F.col("count") * (BACKOFF / max(total, 1))))
-        table = stage(counts.select("pair", "pair_count", known.alias("known"), F.when(known, F.col("previous")).otherwise(F.col("own")).alias("word"))
-                      .join(words, "word").select("pair", score.cast("float").alias("score")), "pair-scores")
+        table = stage(counts.join(words, "word").select("pair", score.cast("float").alias("score")), "pair-scores")
         sums.append(stage(counted("document", part).join(table, "pair").groupBy("doc_id")
                           .agg(F.sum("times").alias("n_words"), F.sum(F.col("times") * F.col("score")).alias("sum")), "document-scores"))
         discard(table)

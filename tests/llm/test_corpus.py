@@ -177,6 +177,29 @@ def test_word_pair_scores_against_brute_force(docs, no_docs, rarest):
     assert language_model.backoff_scores(no_docs).count() == 0
 
 
+def test_pair_counts_carry_one_word(docs, monkeypatch):
+    plans, keep = [], language_model.stage
+
+    def planned_stage(df, label):
+        if "pair" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, label)
+
+    monkeypatch.setattr(language_model, "stage", planned_stage)
+    language_model.backoff_scores(docs, passes=1)
+    assert [re.findall(r"partial_\w+\((\w+)#", plan) for plan in plans] == [["times", "known", "word"]]
+
+
+def test_scores_of_repeated_and_missing_ids(spark):
+    """Made-up rows: those with one id share a score, those without an id have none but count for the corpus."""
+    rows = [(1, "a b"), (1, "b"), (2, None), (3, " "), (None, "a c"), (4, "a b")]
+    found = Counter(tuple(r) for r in language_model.backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"))
+                    .select("doc_id", "n_words", F.round("score", 4)).collect())
+    first, follows = math.log(0.4 * 3 / 7), math.log(2 / 3)
+    shared = (1, 3, round((2 * first + follows) / 3, 4))
+    assert found == Counter([shared, shared, (2, 0, None), (3, 0, None), (None, 0, None), (4, 2, round((first + follows) / 2, 4))])
+
+
 def test_license_phrases_and_wording(spark):
     gone = "Licensed under the GNU very General Public License version 3"
     table = spark.createDataFrame([(1, TEXTS[15]), (2, gone), (3, None), (4, "under the MIT other license"), (5, "mit")], "doc_id int, text string")
