@@ -37,6 +37,16 @@ def test_price_list_changes_apply(spark, sf001):
     assert same_rows(apply_changes(old, changes, "StockCode", "price").collect(), new.collect())
 
 
+def test_price_list_parses_dates_of_its_year_only(spark):
+    """Made-up lines, some with the year's digits elsewhere, padded years or no date."""
+    days = ["01-02-2010 9.00", "1-3-000002010", "1-3-2010", "2-3-2011 20.10", "20-10-2011", "31-02-2010", "2010", "", None]
+    rows = [("1", "a" if i % 2 else "A", 1, float(i + 1), day) for i, day in enumerate(days)] + [("2", None, 1, 1.0, days[0])]
+    lines = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, Quantity int, UnitPrice double, InvoiceDate string")
+    prices = retail.price_list(lines, 2010)
+    assert [tuple(r) for r in prices.collect()] == [("A", 3.0)]
+    assert "Contains(InvoiceDate" in prices._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_merging_a_delivery_again_changes_nothing(spark, sf001):
     history = load_table(spark, sf001, "flights")
     good = flight_feed.judged(flight_feed.feed_lines(spark, sf001)).where("reason = 'ok'")
