@@ -91,6 +91,13 @@ def test_trend_ignores_a_bulk_order(spark):
     assert monthly.groupBy(F.lit(1)).agg(trend_over(24, "month", "units").alias("t")).first().t == median(slopes) == 2.0
 
 
+def test_trend_filters_by_a_range_of_dates(spark, sf001):
+    plan = retail.stock_code_sales_trend(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("year(" in line or "month(" in line for line in filters)
+    assert any("2009-12-01" in line and "2011-12-01" in line for line in filters)
+
+
 def test_sheet_has_a_column_per_country(spark, sf001, duck):
     sheet = retail.weekly_sales_by_country_columns(spark, sf001)
     rows = {(r.week, c.lower()): r[c] for r in sheet.collect() for c in sheet.columns[1:] if r[c] is not None}
